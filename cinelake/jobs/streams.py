@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake.jobs.common import lake_for
 from cinelake.sources.lake import VersionedTable
-from cinelake.sources.raw import table_path
-from cinelake.streaming.streams import UpsertSink, append_to_table, read_stream, run_to_end, upsert_stream
+from cinelake.streaming.streams import UpsertSink, append_to_table, run_to_end, table_stream, upsert_stream
 
 LISTING_COLUMNS = (
     "show_id",
@@ -38,7 +37,7 @@ def title_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Append arriving catalog rows to a bronze table, exactly once, values unchanged."""
     lake = lake_for(spark, root)
     out = lake.path("bronze", "title_feed_stream")
-    stream = read_stream(spark, table_path(root, "title_feed"))
+    stream = table_stream(spark, root, "title_feed")
     run_to_end(append_to_table(stream, out, lake.path("checkpoints", "title_feed_stream"), "title_feed_ingest"))
     return spark.read.parquet(out).select(*LISTING_COLUMNS)
 
@@ -52,7 +51,7 @@ def current_listing_stream(spark: SparkSession, root: str) -> DataFrame:
         order=["extract_date", "ingested_at"],
         columns=LISTING_COLUMNS,
     )
-    stream = read_stream(spark, table_path(root, "title_feed"))
+    stream = table_stream(spark, root, "title_feed")
     run_to_end(upsert_stream(stream, sink, lake.path("checkpoints", "current_listing"), "current_listing"))
     return sink.result(spark).select(*LISTING_COLUMNS)
 
@@ -66,7 +65,7 @@ def video_latest_stream(spark: SparkSession, root: str) -> DataFrame:
         order=["trending_date", "captured_at"],
         columns=VIDEO_LATEST_COLUMNS,
     )
-    stream = read_stream(spark, table_path(root, "video_stats"))
+    stream = table_stream(spark, root, "video_stats")
     run_to_end(upsert_stream(stream, sink, lake.path("checkpoints", "video_latest"), "video_latest"))
     return sink.result(spark).select(*VIDEO_LATEST_COLUMNS)
 
@@ -81,7 +80,7 @@ def weekly_listing_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     lake = lake_for(spark, root)
     out = lake.path("silver", "listing_keys_stream")
     keys = ["source_file", "extract_date", "show_id", "title"]
-    stream = read_stream(spark, table_path(root, "title_feed")).select(*keys).dropDuplicates(keys)
+    stream = table_stream(spark, root, "title_feed").select(*keys).dropDuplicates(keys)
     run_to_end(append_to_table(stream, out, lake.path("checkpoints", "listing_keys"), "listing_keys"))
     return (
         spark.read.parquet(out)
@@ -103,7 +102,7 @@ def channel_daily_views_stream(spark: SparkSession, root: str) -> DataFrame:
         order=["view_count"],
         columns=["channel_id", "trending_date", "video_id", "view_count"],
     )
-    stream = read_stream(spark, table_path(root, "video_stats"))
+    stream = table_stream(spark, root, "video_stats")
     run_to_end(upsert_stream(stream, sink, lake.path("checkpoints", "channel_video_day"), "channel_video_day"))
     return (
         sink.result(spark)
@@ -120,6 +119,6 @@ def trending_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = lake_for(spark, root)
     out = lake.path("silver", "trending_captures")
-    stream = read_stream(spark, table_path(root, "video_stats")).dropDuplicates(["video_id", "captured_at"])
+    stream = table_stream(spark, root, "video_stats").dropDuplicates(["video_id", "captured_at"])
     run_to_end(append_to_table(stream, out, lake.path("checkpoints", "trending_captures"), "trending_captures"))
     return spark.read.parquet(out)

@@ -20,13 +20,30 @@ from cinelake.operators.aggregates import best_per_key
 from cinelake.sources.lake import VersionedTable
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files under ``path`` as they appear."""
-    schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    schema: StructType | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the Parquet files arriving in ``folder`` (those matching ``file_glob``, if given)."""
+    reader = spark.read
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    schema = schema or reader.parquet(folder).schema
+    stream = spark.readStream.schema(schema)
+    if file_glob:
+        stream = stream.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(folder)
+
+
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a raw table of the landing folder ``root``: its file ``<name>.parquet`` and any
+    later files landed beside it as ``<name>*.parquet``."""
+    return read_stream(spark, root, f"{name}*.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def run_to_end(query: StreamingQuery) -> None:
