@@ -24,7 +24,6 @@ from cinelake.operators.filters import (
     filter_between,
     optional_equals,
 )
-from cinelake.operators.joins import broadcast_if_small
 
 UNKNOWN = "Unknown"
 YEAR_FLOOR = 1900
@@ -54,7 +53,8 @@ def catalog_view(gold: dict[str, DataFrame]) -> DataFrame:
     movies = current_rows(gold["dim_movies"]).select("movie_id", "title", "genre", "rating", "duration")
     cities = gold["dim_location"].where(F.col("is_current")).select("title", "city")
     movie_attrs = movies.join(cities, "title", "left")
-    platforms = broadcast_if_small(gold["dim_platform"].select("platform_id", "platform_name"))
+    # Platforms are few; adaptive execution broadcasts them once their size is known.
+    platforms = gold["dim_platform"].select("platform_id", "platform_name")
     fact = gold["fact_streaming"].select("movie_id", "platform_id", "release_year")
     view = fact.join(movie_attrs, "movie_id", "inner").join(platforms, "platform_id", "inner")
     return lower_names(view.select(*VIEW_COLUMNS))
