@@ -22,8 +22,9 @@ FACT_COLUMNS = (
     "comment_count",
     "engagement_score",
 )
-# Relative accuracy targets of the approximate queries.
-DISTINCT_RSD = 0.01
+# Accuracy of the approximate queries: HLL sketches with 2^14 buckets (about 0.8%
+# standard error; exact while a group is small), and 1/10000 rank error for quantiles.
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -173,10 +174,14 @@ def channel_renames(video_stats: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_videos(video_stats: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct videos per trending day."""
+def approx_daily_distinct_videos(video_stats: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HLL sketch estimate of distinct videos per trending day.
+
+    Sketches merge map-side, and a small day is counted exactly by the
+    sketch's list mode.
+    """
     return video_stats.groupBy("trending_date").agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("videos_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("video_id", lg_k)).cast("double").alias("videos_estimate")
     )
 
 
