@@ -86,9 +86,11 @@ def column_bounds(df: DataFrame, column: str, lo: str = "min", hi: str = "max")
 def share_of_total(counts: DataFrame, column: str = "n", name: str = "pct") -> DataFrame:
     """Each count as a percentage of the rows passed in, half up to one decimal.
 
-    The total is a scalar subquery, computed once and never joined.
+    ``counts`` is a small table of counts (a top-k cut or one row per
+    platform), so the total is a window over those few rows, computed in
+    the same pass rather than by evaluating the counts twice.
     """
-    total = counts.select(F.sum(column)).scalar()
+    total = F.sum(column).over(Window.partitionBy())
     return counts.withColumn(name, half_up_pct(F.col(column), total))
 
 
