@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from cinelake.functions.scalars import is_int_text, utc_date
+from cinelake.functions.scalars import INT_TEXT_PATTERN, utc_date
 from cinelake.operators.aggregates import first_groups, group_count
 from cinelake.operators.columns import normalize_name
 from cinelake.operators.joins import broadcast_if_small
@@ -66,39 +66,43 @@ def require_feed_columns(report: DataFrame) -> None:
 
 
 def column_profile(df: DataFrame, table_name: str, int_columns: Iterable[str] = ()) -> DataFrame:
-    """Rows, nulls, blanks and unparsable numbers per column, from one scan."""
+    """Rows, nulls, blanks and unparsable numbers per column, from one scan.
+
+    One aggregate computes every count of every column; ``stack`` then turns
+    that single row into one row per column. The expressions are written as
+    SQL text so that building the plan costs a handful of calls however wide
+    the table is.
+    """
     ints = set(int_columns)
-    exprs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = ["count(1) AS _rows"]
+    cells = []
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        exprs.append(F.sum(c.isNull().cast("long")).alias(f"_n{i}"))
+        c = "`" + f.name.replace("`", "``") + "`"
+        aggs.append(f"sum(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS _n{i}")
         if isinstance(f.dataType, StringType):
-            exprs.append(F.sum((F.trim(c) == F.lit("")).cast("long")).alias(f"_b{i}"))
+            aggs.append(f"sum(CASE WHEN trim({c}) = '' THEN 1 ELSE 0 END) AS _b{i}")
         else:
-            exprs.append(F.lit(0).cast("long").alias(f"_b{i}"))
+            aggs.append(f"CAST(0 AS BIGINT) AS _b{i}")
         if f.name in ints:
-            exprs.append(F.sum((~is_int_text(c)).cast("long")).alias(f"_u{i}"))
+            parsed = f"try_cast(regexp_extract(CAST({c} AS STRING), '{INT_TEXT_PATTERN}', 1) AS INT)"
+            aggs.append(f"sum(CASE WHEN {c} IS NOT NULL AND {parsed} IS NULL THEN 1 ELSE 0 END) AS _u{i}")
         else:
-            exprs.append(F.lit(None).cast("long").alias(f"_u{i}"))
-    one = df.agg(*exprs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.coalesce(F.col(f"_n{i}"), F.lit(0)).alias("nulls"),
-                F.coalesce(F.col(f"_b{i}"), F.lit(0)).alias("blanks"),
-                (F.coalesce(F.col(f"_u{i}"), F.lit(0)) if f.name in ints else F.col(f"_u{i}")).alias("unparsable"),
-            )
-            for i, f in enumerate(df.schema.fields)
-        ]
+            aggs.append(f"CAST(NULL AS BIGINT) AS _u{i}")
+        name = f.name.replace("'", "\\'")
+        cells.append(f"'{name}', CAST(_n{i} AS BIGINT), CAST(_b{i} AS BIGINT), CAST(_u{i} AS BIGINT)")
+    one = df.agg(*[F.expr(a) for a in aggs])
+    stacked = one.selectExpr(
+        f"'{table_name}' AS table_name",
+        "CAST(_rows AS BIGINT) AS rows",
+        f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, nulls, blanks, unparsable)",
     )
-    return one.select(F.col("_rows").alias("rows"), F.explode(cells).alias("c")).select(
-        F.lit(table_name).alias("table_name"),
-        F.col("c.column_name").alias("column_name"),
-        F.col("rows").cast("long").alias("rows"),
-        F.col("c.nulls").cast("long").alias("nulls"),
-        F.col("c.blanks").cast("long").alias("blanks"),
-        F.col("c.unparsable").cast("long").alias("unparsable"),
+    return stacked.select(
+        "table_name",
+        "column_name",
+        "rows",
+        F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
+        F.coalesce("blanks", F.lit(0)).cast("long").alias("blanks"),
+        F.col("unparsable").cast("long").alias("unparsable"),
     )
 
 

@@ -553,3 +553,49 @@ def reference_queries() -> dict[str, str]:
         else:
             out[name] = final
     return out
+
+
+# Columns of the four raw feeds, in file order; all text except the two extract columns.
+RAW_FEED_COLUMNS = {
+    "title_feed": (
+        "show_id", "type", "title", "director", "cast", "country", "date_added", "release_year", "rating",
+        "duration", "listed_in", "description", "source_file", "extract_date", "ingested_at",
+    ),
+    "film_metadata": (
+        "movie_title", "director_name", "actor_1_name", "actor_2_name", "actor_3_name", "genres", "duration",
+        "title_year", "language", "country", "content_rating", "budget", "gross", "user_score",
+    ),
+    "film_locations": (
+        "title", "release_year", "locations", "fun_facts", "production_company", "distributor", "director",
+        "writer", "actor_1", "actor_2", "actor_3",
+    ),
+    "theatre_list": (
+        "theatre_name", "address", "city", "state", "type", "theatre_chain", "average_ticket_price",
+        "total_seats", "no_screens",
+    ),
+}
+NON_TEXT = {("title_feed", "extract_date"), ("title_feed", "ingested_at")}
+INT_FEED_COLUMNS = {
+    ("title_feed", "release_year"), ("film_locations", "release_year"), ("theatre_list", "average_ticket_price"),
+    ("theatre_list", "total_seats"), ("theatre_list", "no_screens"),
+}
+
+
+def _profile(table: str, col: str) -> str:
+    q = f'"{col}"'
+    blanks = "0" if (table, col) in NON_TEXT else f"count(CASE WHEN trim({q}) = '' THEN 1 END)"
+    if (table, col) in INT_FEED_COLUMNS:
+        parsed = f"try_cast(regexp_extract({q}, '^ *([+-]?[0-9]+)([.][0-9]+)? *$', 1) AS INTEGER)"
+        unparsable = f"count(CASE WHEN {q} IS NOT NULL AND {parsed} IS NULL THEN 1 END)"
+    else:
+        unparsable = "CAST(NULL AS BIGINT)"
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, count(*) - count({q}) AS nulls, "
+        f"{blanks} AS blanks, {unparsable} AS unparsable FROM {table}"
+    )
+
+
+QUERIES["raw_quality_report"] = (
+    [],
+    " UNION ALL ".join(_profile(t, c) for t, cols in RAW_FEED_COLUMNS.items() for c in cols),
+)
