@@ -599,3 +599,26 @@ QUERIES["raw_quality_report"] = (
     [],
     " UNION ALL ".join(_profile(t, c) for t, cols in RAW_FEED_COLUMNS.items() for c in cols),
 )
+
+QUERIES["genre_title_counts"] = (
+    ["silver_ott"],
+    """
+    SELECT genre, platform, count(DISTINCT title) AS titles FROM (
+      SELECT title, platform, trim(unnest(regexp_split_to_array(listed_in, '[,|]'))) AS genre FROM silver_ott)
+    WHERE genre <> '' AND genre <> 'Unknown' GROUP BY genre, platform
+    """,
+)
+QUERIES["theatre_name_collisions"] = (
+    ["silver_theatre"],
+    "SELECT theatre_name, count(DISTINCT CASE WHEN city <> 'Unknown' THEN city END) AS cities, count(*) AS records "
+    "FROM silver_theatre GROUP BY theatre_name HAVING count(DISTINCT CASE WHEN city <> 'Unknown' THEN city END) >= 2",
+)
+QUERIES["catalog_country_reach"] = (
+    [],
+    """
+    SELECT country, source_file, count(DISTINCT title) AS titles FROM (
+      SELECT title, source_file, trim(unnest(string_split(country, ','))) AS country FROM title_feed
+      WHERE title IS NOT NULL)
+    WHERE country <> '' AND country <> 'Unknown' GROUP BY country, source_file
+    """,
+)
