@@ -1,6 +1,7 @@
 """Scalar column functions: parsing, labels, keys and dates."""
 
 from cinelake.functions.scalars import (
+    classify_keywords,
     first_token,
     format_label,
     half_up_pct,
@@ -14,6 +15,7 @@ from cinelake.functions.scalars import (
 )
 
 __all__ = [
+    "classify_keywords",
     "first_token",
     "format_label",
     "half_up_pct",

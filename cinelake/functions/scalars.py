@@ -68,14 +68,22 @@ def first_token(c: ColumnOrName, sep: str = ",") -> Column:
     return F.substring_index(_col(c), sep, 1)
 
 
-def platform_label(c: ColumnOrName) -> Column:
-    """Dashboard platform label from a platform name; anything else is Movies."""
+def classify_keywords(c: ColumnOrName, rules, default: str) -> Column:
+    """Label of the first (keyword, label) rule whose keyword occurs in the text, ignoring case.
+
+    Text matching no rule, and null, get ``default``.
+    """
     lowered = F.lower(_col(c))
     expr = None
-    for word, label in PLATFORM_KEYWORDS:
-        cond = F.coalesce(lowered.contains(word), F.lit(False))
+    for word, label in rules:
+        cond = F.coalesce(lowered.contains(word.lower()), F.lit(False))
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(PLATFORM_DEFAULT)
+    return F.lit(default) if expr is None else expr.otherwise(default)
+
+
+def platform_label(c: ColumnOrName) -> Column:
+    """Dashboard platform label from a platform name; anything else is Movies."""
+    return classify_keywords(c, PLATFORM_KEYWORDS, PLATFORM_DEFAULT)
 
 
 def format_label(name: ColumnOrName, qualifier: ColumnOrName) -> Column:

@@ -30,32 +30,32 @@ def snapshots(title_feed: DataFrame) -> DataFrame:
     return best_per_key(title_feed, [*KEY, "extract_date"], [F.col("ingested_at")], list(ATTRS), largest=True)
 
 
-def attrs_differ(a: str, b: str) -> Column:
+def attrs_differ(a: str, b: str, attrs=ATTRS) -> Column:
     """True when any attribute differs between two struct columns (null equals null)."""
-    same = reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in ATTRS])
+    same = reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in attrs])
     return ~same
 
 
-def _versions(seq: DataFrame) -> DataFrame:
+def _versions(seq: DataFrame, keys=KEY, attrs=ATTRS) -> DataFrame:
     """Versions from a per-key sequence of (extract_date, attributes): open on change."""
-    w = Window.partitionBy(*KEY).orderBy("extract_date")
-    flagged = seq.withColumn("_cur", F.struct(*ATTRS)).withColumn("_prev", F.lag("_cur").over(w))
-    opened = flagged.where(F.col("_prev").isNull() | attrs_differ("_cur", "_prev"))
-    wv = Window.partitionBy(*KEY).orderBy("extract_date")
+    w = Window.partitionBy(*keys).orderBy("extract_date")
+    flagged = seq.withColumn("_cur", F.struct(*attrs)).withColumn("_prev", F.lag("_cur").over(w))
+    opened = flagged.where(F.col("_prev").isNull() | attrs_differ("_cur", "_prev", attrs))
     return opened.select(
-        *KEY,
-        *ATTRS,
+        *keys,
+        *attrs,
         F.col("extract_date").alias("start_date"),
-        F.lead("extract_date").over(wv).alias("end_date"),
+        F.lead("extract_date").over(w).alias("end_date"),
     ).withColumn("is_current", F.col("end_date").isNull())
 
 
-def history_from_snapshots(snaps: DataFrame) -> DataFrame:
+def history_from_snapshots(snaps: DataFrame, keys=KEY, attrs=ATTRS) -> DataFrame:
     """The full history from empty: every extract merged in date order, in one pass."""
-    return _versions(snaps.select(*KEY, "extract_date", *ATTRS)).select(*HISTORY_COLUMNS)
+    cols = (*keys, *attrs, "start_date", "end_date", "is_current")
+    return _versions(snaps.select(*keys, "extract_date", *attrs), keys, attrs).select(*cols)
 
 
-def merge_snapshots(history: DataFrame | None, snaps: DataFrame) -> DataFrame:
+def merge_snapshots(history: DataFrame | None, snaps: DataFrame, keys=KEY, attrs=ATTRS) -> DataFrame:
     """Merge later extracts into an existing history.
 
     Current versions seed each key's sequence at their start date, the new
@@ -64,17 +64,23 @@ def merge_snapshots(history: DataFrame | None, snaps: DataFrame) -> DataFrame:
     Keys absent from an extract stay open.
     """
     if history is None:
-        return history_from_snapshots(snaps)
-    seed = history.where(F.col("is_current")).select(*KEY, F.col("start_date").alias("extract_date"), *ATTRS)
-    seq = seed.unionByName(snaps.select(*KEY, "extract_date", *ATTRS))
-    closed = history.where(~F.col("is_current")).select(*HISTORY_COLUMNS)
-    return closed.unionByName(_versions(seq).select(*HISTORY_COLUMNS))
+        return history_from_snapshots(snaps, keys, attrs)
+    cols = (*keys, *attrs, "start_date", "end_date", "is_current")
+    seed = history.where(F.col("is_current")).select(*keys, F.col("start_date").alias("extract_date"), *attrs)
+    seq = seed.unionByName(snaps.select(*keys, "extract_date", *attrs))
+    closed = history.where(~F.col("is_current")).select(*cols)
+    return closed.unionByName(_versions(seq, keys, attrs).select(*cols))
+
 
+def scd2_merge(history: DataFrame | None, snapshot: DataFrame, as_of, keys=KEY, attrs=ATTRS) -> DataFrame:
+    """Merge one snapshot (one row per key) dated ``as_of`` into a type-2 history.
 
-def scd2_merge(history: DataFrame | None, snapshot: DataFrame, as_of) -> DataFrame:
-    """Merge one extract's snapshot (one row per key) dated ``as_of`` into a history."""
-    snap = snapshot.select(*KEY, *ATTRS).withColumn("extract_date", F.lit(as_of).cast("date"))
-    return merge_snapshots(history, snap)
+    Validity is ``[start_date, end_date)``; a changed key is closed at
+    ``as_of`` and gains a new version, a new key is inserted, unchanged and
+    absent keys stay. Works for any dimension given its keys and attributes.
+    """
+    snap = snapshot.select(*keys, *attrs).withColumn("extract_date", F.lit(as_of).cast("date"))
+    return merge_snapshots(history, snap, keys, attrs)
 
 
 def as_of(history: DataFrame, date: Column) -> DataFrame:

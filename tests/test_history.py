@@ -77,3 +77,16 @@ def test_change_log_and_as_of(three_extracts):
     hist = listings.history_from_snapshots(snaps)
     on_d2 = {r["show_id"]: r["rating"] for r in listings.as_of(hist, F.lit(D2)).collect()}
     assert on_d2 == {"a": "R", "b": "PG", "c": "PG", "d": "G"}
+
+
+def test_generic_dimension_merge(spark):
+    # Day 1: (a, x), (b, x), (c, x). Day 2: (a, y), (b, x), (d, x).
+    day1 = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "x")], "k string, v string")
+    day2 = spark.createDataFrame([("a", "y"), ("b", "x"), ("d", "x")], "k string, v string")
+    h = listings.scd2_merge(None, day1, D1, keys=("k",), attrs=("v",))
+    h = listings.scd2_merge(h, day2, D2, keys=("k",), attrs=("v",))
+    got = sorted((r["k"], r["v"], r["start_date"], r["end_date"], r["is_current"]) for r in h.collect())
+    assert got == [
+        ("a", "x", D1, D2, False), ("a", "y", D2, None, True), ("b", "x", D1, None, True),
+        ("c", "x", D1, None, True), ("d", "x", D2, None, True),
+    ]
