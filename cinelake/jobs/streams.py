@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.jobs.common import lake_for
-from cinelake.sources.lake import VersionedTable
 from cinelake.streaming.streams import UpsertSink, append_to_table, run_to_end, table_stream, upsert_stream
 
 LISTING_COLUMNS = (
@@ -46,28 +45,30 @@ def current_listing_stream(spark: SparkSession, root: str) -> DataFrame:
     """Upsert each provider title's newest listing (latest extract, then latest arrival)."""
     lake = lake_for(spark, root)
     sink = UpsertSink(
-        VersionedTable(spark, lake.path("serving", "current_listing")),
+        spark,
+        lake.path("serving", "current_listing_upserts"),
         keys=["source_file", "show_id"],
         order=["extract_date", "ingested_at"],
         columns=LISTING_COLUMNS,
     )
     stream = table_stream(spark, root, "title_feed")
-    run_to_end(upsert_stream(stream, sink, lake.path("checkpoints", "current_listing"), "current_listing"))
-    return sink.result(spark).select(*LISTING_COLUMNS)
+    run_to_end(upsert_stream(stream, sink, sink.root + "/checkpoint", "current_listing"))
+    return sink.table().select(*LISTING_COLUMNS)
 
 
 def video_latest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Upsert each video's newest statistics (latest trending day, then latest capture)."""
     lake = lake_for(spark, root)
     sink = UpsertSink(
-        VersionedTable(spark, lake.path("serving", "video_latest")),
+        spark,
+        lake.path("serving", "video_latest_upserts"),
         keys=["video_id"],
         order=["trending_date", "captured_at"],
         columns=VIDEO_LATEST_COLUMNS,
     )
     stream = table_stream(spark, root, "video_stats")
-    run_to_end(upsert_stream(stream, sink, lake.path("checkpoints", "video_latest"), "video_latest"))
-    return sink.result(spark).select(*VIDEO_LATEST_COLUMNS)
+    run_to_end(upsert_stream(stream, sink, sink.root + "/checkpoint", "video_latest"))
+    return sink.table().select(*VIDEO_LATEST_COLUMNS)
 
 
 def weekly_listing_counts_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -97,15 +98,16 @@ def channel_daily_views_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = lake_for(spark, root)
     sink = UpsertSink(
-        VersionedTable(spark, lake.path("silver", "channel_video_day")),
+        spark,
+        lake.path("silver", "channel_video_day_upserts"),
         keys=["channel_id", "trending_date", "video_id"],
         order=["view_count"],
         columns=["channel_id", "trending_date", "video_id", "view_count"],
     )
     stream = table_stream(spark, root, "video_stats")
-    run_to_end(upsert_stream(stream, sink, lake.path("checkpoints", "channel_video_day"), "channel_video_day"))
+    run_to_end(upsert_stream(stream, sink, sink.root + "/checkpoint", "channel_video_day"))
     return (
-        sink.result(spark)
+        sink.table()
         .groupBy("channel_id", "trending_date")
         .agg(F.count(F.lit(1)).alias("videos"), F.sum("view_count").cast("long").alias("views"))
     )

@@ -2,9 +2,8 @@
 
 Every stream keeps its progress in a checkpoint folder, so a stopped job
 resumes where it left off. Sinks are exactly-once: the Parquet file sink
-commits each micro-batch through its own log, and upserted tables are
-versioned tables whose commit log records which micro-batches were applied,
-so a replayed batch is skipped.
+commits each micro-batch through its own log, and an upserted table keeps
+one folder of changes per micro-batch, which a replay overwrites.
 """
 
 from __future__ import annotations
@@ -61,45 +60,71 @@ def append_to_table(stream: DataFrame, table_path: str, checkpoint: str, name: s
 
 
 class UpsertSink:
-    """``foreachBatch`` sink that keeps the newest row per key in a versioned table.
-
-    Each micro-batch is reduced to its newest row per key, merged with the
-    table's current version by the same rule, and committed as a new version
-    with the batch id in the log. A batch id already in the log is skipped,
-    so a replay after a failure never applies a batch twice. A row only
-    replaces another when it is newer by ``order``, so a late row never
-    overwrites a newer one.
+    """``foreachBatch`` sink keeping the newest row per key, merged on read.
+
+    Each micro-batch is reduced to its newest row per key and written, on
+    its own, to ``<root>/changes/batch=<id>``: a write costs the size of the
+    batch, not of the table, and a replayed batch overwrites its own folder,
+    so it is never applied twice. Reading reduces the compacted base and the
+    later changes by the same rule; a row only wins when it is newer by
+    ``order``, so a late row never replaces a newer one. :meth:`compact`
+    folds the changes into a new base version.
     """
 
-    def __init__(self, table: VersionedTable, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]):
-        self.table = table
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.columns = list(columns)
+        self.base = VersionedTable(spark, f"{self.root}/base")
 
     def _newest(self, df: DataFrame) -> DataFrame:
         payload = [c for c in self.columns if c not in self.keys]
         best = best_per_key(df, self.keys, [F.col(c) for c in self.order], payload, largest=True)
         return best.select(*self.columns)
 
-    def applied(self, batch_id: int) -> bool:
-        log = self.table.log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.applied(batch_id):
-            return
         newest = self._newest(batch.select(*self.columns))
-        current = self.table.current()
-        merged = newest if current is None else self._newest(current.unionByName(newest))
-        log_rows = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-        self.table.commit(merged, log_rows)
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        current = self.table.current()
-        if current is None:
-            raise RuntimeError("the upserted table has no committed version")
-        return current
+        newest.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+
+    def _changes(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/changes")
+        except Exception:  # no batch written yet
+            return None
+
+    def _base_upto(self) -> tuple[DataFrame | None, int | None]:
+        log = self.base.log()
+        if log is None:
+            return None, None
+        upto = log.agg(F.max("upto")).first()[0]
+        return self.base.current(), upto
+
+    def table(self) -> DataFrame:
+        """The upserted table: one row per key, the newest seen."""
+        base, upto = self._base_upto()
+        changes = self._changes()
+        parts = []
+        if base is not None:
+            parts.append(base.select(*self.columns))
+        if changes is not None:
+            if upto is not None:
+                changes = changes.where(F.col("batch") > F.lit(upto))
+            parts.append(changes.select(*self.columns))
+        if not parts:
+            raise RuntimeError("the upserted table has no rows yet")
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self._newest(rows)
+
+    def compact(self) -> DataFrame:
+        """Write the merged table as a new base version covering every batch so far."""
+        changes = self._changes()
+        if changes is None:
+            return self.table()
+        upto = changes.agg(F.max("batch")).first()[0]
+        log_rows = self.spark.range(1).select(F.lit(upto).cast("long").alias("upto"))
+        return self.base.commit(self.table(), log_rows)
 
 
 def upsert_stream(stream: DataFrame, sink: UpsertSink, checkpoint: str, name: str) -> StreamingQuery:

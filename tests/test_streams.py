@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.jobs import streams
+from cinelake.streaming import UpsertSink
 
 
 @pytest.fixture()
@@ -98,3 +99,18 @@ def test_late_row_never_replaces_newer(spark):
             os.rename(os.path.join(folder, "b", p), os.path.join(folder, "video_stats-2.parquet"))
     out = streams.video_latest_stream(spark, folder).collect()
     assert len(out) == 1 and out[0]["view_count"] == 50 and out[0]["like_count"] is None
+
+
+def test_upsert_sink_replay_and_compaction(spark):
+    root = tempfile.mkdtemp(prefix="cinelake-upsert-")
+    sink = UpsertSink(spark, root, keys=["k"], order=["t"], columns=["k", "t", "v"])
+    b0 = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 1, "x")], "k string, t int, v string")
+    b1 = spark.createDataFrame([("a", 2, "late"), ("c", 1, "x")], "k string, t int, v string")
+    sink(b0, 0)
+    sink(b1, 1)
+    sink(b1, 1)  # a replayed batch overwrites its own changes
+    want = [("a", 3, "y"), ("b", 1, "x"), ("c", 1, "x")]
+    assert sorted(tuple(r) for r in sink.table().collect()) == want
+    sink.compact()
+    sink(spark.createDataFrame([("b", 5, "new")], "k string, t int, v string"), 2)
+    assert sorted(tuple(r) for r in sink.table().collect()) == [("a", 3, "y"), ("b", 5, "new"), ("c", 1, "x")]
