@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from cinelake.jobs.common import lake_for
 from cinelake.plans import listings
-from cinelake.sources.lake import VersionedTable
 from cinelake.sources.raw import read_table
 
 
 def listing_store(spark: SparkSession, root: str) -> listings.ListingHistory:
-    return listings.ListingHistory(VersionedTable(spark, lake_for(spark, root).path("history", "listings")))
+    return listings.ListingHistory(spark, lake_for(spark, root).path("history", "listing_versions"))
 
 
 def scd2_listing_history(spark: SparkSession, root: str) -> DataFrame:

@@ -117,37 +117,62 @@ def change_log(snaps: DataFrame) -> DataFrame:
 
 
 class ListingHistory:
-    """The listing history kept as a versioned table; merges extracts strictly in date order.
-
-    Rerunning an already merged extract changes nothing; offering an
-    extract older than the last merged one is an error.
+    """The listing history on storage; merges extracts strictly in date order.
+
+    Closed versions never change once written, so each merge appends the
+    versions it closes to ``closed/seq=<n>`` and rewrites only the open
+    versions (one per key) as a new version of ``current``, whose commit log
+    records the merged extract dates. A merge therefore costs the open set
+    plus the new extracts, not the whole history. Rerunning an already
+    merged extract changes nothing; offering an extract older than the last
+    merged one is an error. Closed folders of an unfinished merge are
+    ignored until its commit, and a retry overwrites them.
     """
 
-    def __init__(self, table):
-        self.table = table  # a cinelake.sources.lake.VersionedTable
+    def __init__(self, spark, root: str):
+        from cinelake.sources.lake import VersionedTable
+
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.current_table = VersionedTable(spark, f"{self.root}/current")
 
     def merged_dates(self) -> list:
-        log = self.table.log()
+        log = self.current_table.log()
         if log is None:
             return []
         return sorted(r["extract_date"] for r in log.select("extract_date").distinct().collect())
 
-    def current(self) -> DataFrame | None:
-        return self.table.current()
+    def history(self) -> DataFrame | None:
+        """Every version: committed closed versions and the open ones."""
+        current = self.current_table.current()
+        if current is None:
+            return None
+        last = self.current_table.last_seq()
+        out = current.select(*HISTORY_COLUMNS)
+        try:
+            closed = self.spark.read.parquet(f"{self.root}/closed").where(F.col("seq") <= F.lit(last))
+            out = closed.select(*HISTORY_COLUMNS).unionByName(out)
+        except Exception:  # nothing closed yet
+            pass
+        return out
 
     def merge(self, snaps: DataFrame) -> DataFrame:
-        """Merge every extract in ``snaps`` not merged yet; returns the current history."""
+        """Merge every extract in ``snaps`` not merged yet; returns the whole history."""
         done = self.merged_dates()
         offered = sorted(r["extract_date"] for r in snaps.select("extract_date").distinct().collect())
         new = [d for d in offered if d not in set(done)]
         if done and new and new[0] < done[-1]:
             raise ExtractOrderError(f"extract {new[0]} is older than the last merged extract {done[-1]}")
         if not new:
-            current = self.current()
-            if current is None:
+            history = self.history()
+            if history is None:
                 raise ValueError("no extracts to merge and no history yet")
-            return current
-        history = merge_snapshots(self.current(), snaps.where(F.col("extract_date").isin(new)))
-        spark = snaps.sparkSession
-        log_rows = spark.createDataFrame([(d,) for d in new], "extract_date date")
-        return self.table.commit(history.select(*HISTORY_COLUMNS), log_rows)
+            return history
+        merged = merge_snapshots(self.current_table.current(), snaps.where(F.col("extract_date").isin(new)))
+        seq = self.current_table.next_seq()
+        merged.where(~F.col("is_current")).select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(
+            f"{self.root}/closed/seq={seq}"
+        )
+        log_rows = self.spark.createDataFrame([(d,) for d in new], "extract_date date")
+        self.current_table.commit(merged.where(F.col("is_current")).select(*HISTORY_COLUMNS), log_rows)
+        return self.history()

@@ -154,10 +154,13 @@ class VersionedTable:
         seq = self.last_seq()
         return None if seq is None else self.spark.read.parquet(self.data_path(seq))
 
+    def next_seq(self) -> int:
+        last = self.last_seq()
+        return 0 if last is None else last + 1
+
     def commit(self, df: DataFrame, log_rows: DataFrame) -> DataFrame:
         """Write ``df`` as the next version, then record ``log_rows`` (any columns) with its number."""
-        last = self.last_seq()
-        seq = 0 if last is None else last + 1
+        seq = self.next_seq()
         parquet_sink(df, self.data_path(seq))
         log_rows.withColumn("seq", F.lit(seq).cast("long")).write.mode("append").parquet(self.log_path)
         return self.spark.read.parquet(self.data_path(seq))

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.plans import listings
-from cinelake.sources.lake import VersionedTable
 
 D1, D2, D3 = dt.date(2026, 1, 5), dt.date(2026, 1, 12), dt.date(2026, 1, 19)
 COLS = "source_file string, show_id string, title string, director string, cast string, release_year string, rating string, duration string, listed_in string, extract_date date, ingested_at timestamp"
@@ -59,10 +58,11 @@ def test_incremental_merges_equal_one_pass(spark, three_extracts):
 
 def test_store_reruns_and_rejects_older_extracts(spark, three_extracts):
     snaps = listings.snapshots(three_extracts)
-    store = listings.ListingHistory(VersionedTable(spark, tempfile.mkdtemp(prefix="cinelake-hist-")))
+    store = listings.ListingHistory(spark, tempfile.mkdtemp(prefix="cinelake-hist-"))
     store.merge(snaps.where(F.col("extract_date") <= F.lit(D2)))
-    first = versions(store.current())
+    first = versions(store.history())
     assert versions(store.merge(snaps.where(F.col("extract_date") <= F.lit(D2)))) == first
+    assert first == versions(listings.history_from_snapshots(snaps.where(F.col("extract_date") <= F.lit(D2))))
     full = versions(store.merge(snaps))
     assert full == versions(listings.history_from_snapshots(snaps))
     older = snaps.where(F.col("extract_date") == F.lit(D3)).withColumn("extract_date", F.lit(dt.date(2026, 1, 8)))
