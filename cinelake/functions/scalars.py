@@ -32,6 +32,53 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# SQL-text forms of the expressions below. Building an expression from SQL
+# text costs one call into the JVM however large it is, which keeps the
+# driver's planning time small for wide projections.
+
+
+def quote(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def to_int_sql(name: str, default: int = 0) -> str:
+    text = f"CAST({quote(name)} AS STRING)"
+    whole = f"regexp_extract({text}, {sql_string(INT_TEXT_PATTERN)}, 1)"
+    return f"coalesce(try_cast({whole} AS INT), {int(default)})"
+
+
+def leading_int_sql(name: str) -> str:
+    return f"try_cast(regexp_extract({quote(name)}, {sql_string(LEADING_INT_PATTERN)}, 1) AS INT)"
+
+
+def classify_keywords_sql(name: str, rules, default: str) -> str:
+    lowered = f"lower({quote(name)})"
+    cases = " ".join(
+        f"WHEN coalesce(contains({lowered}, {sql_string(word.lower())}), false) THEN {sql_string(label)}"
+        for word, label in rules
+    )
+    return f"CASE {cases} ELSE {sql_string(default)} END" if cases else sql_string(default)
+
+
+def platform_label_sql(name: str) -> str:
+    return classify_keywords_sql(name, PLATFORM_KEYWORDS, PLATFORM_DEFAULT)
+
+
+def surrogate_key_sql(*names: str, namespace: str = "") -> str:
+    parts = [sql_string(namespace + "|")]
+    for n in names:
+        text = f"CAST({quote(n)} AS STRING)"
+        parts.append(f"coalesce(concat(CAST(length({text}) AS STRING), ':', {text}), '~')")
+        parts.append("'|'")
+    return f"CAST(conv(substring(md5(concat({', '.join(parts)})), 1, 15), 16, 10) AS BIGINT)"
+
+
 def to_int(c: ColumnOrName, default: int = 0) -> Column:
     """Integer value of landed text, truncated toward zero.
 
@@ -39,7 +86,9 @@ def to_int(c: ColumnOrName, default: int = 0) -> Column:
     plain decimal number (``"1,200"``, ``"free"``, ``""``, ``"3D"``), a value
     outside 32 bits, and null all give ``default``.
     """
-    text = _col(c).cast("string")
+    if isinstance(c, str):
+        return F.expr(to_int_sql(c, default))
+    text = c.cast("string")
     whole = F.regexp_extract(text, INT_TEXT_PATTERN, 1)
     return F.coalesce(whole.try_cast("int"), F.lit(default).cast("int"))
 
@@ -59,8 +108,9 @@ def leading_int(c: ColumnOrName) -> Column:
     ``"90 min"`` is 90, ``"2 Seasons"`` is 2, ``"+4"`` is 4; ``"90min"``,
     ``"1.5 h"``, ``"Unknown"`` and null are null, as is a 32-bit overflow.
     """
-    token = F.regexp_extract(_col(c), LEADING_INT_PATTERN, 1)
-    return token.try_cast("int")
+    if isinstance(c, str):
+        return F.expr(leading_int_sql(c))
+    return F.regexp_extract(c, LEADING_INT_PATTERN, 1).try_cast("int")
 
 
 def first_token(c: ColumnOrName, sep: str = ",") -> Column:
@@ -73,6 +123,8 @@ def classify_keywords(c: ColumnOrName, rules, default: str) -> Column:
 
     Text matching no rule, and null, get ``default``.
     """
+    if isinstance(c, str):
+        return F.expr(classify_keywords_sql(c, rules, default))
     lowered = F.lower(_col(c))
     expr = None
     for word, label in rules:
@@ -113,6 +165,8 @@ def surrogate_key(*columns: ColumnOrName, namespace: str = "") -> Column:
     the same id, on any partitioning, so facts can compute the key of their
     dimension row without a lookup join.
     """
+    if all(isinstance(c, str) for c in columns):
+        return F.expr(surrogate_key_sql(*columns, namespace=namespace))
     parts = [F.lit(namespace + "|")]
     for c in columns:
         text = _col(c).cast("string")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.scalars import half_up_pct
+from cinelake.functions.scalars import half_up_pct, quote
 
 ALL = "All"
 
@@ -35,7 +35,10 @@ def best_per_key(
     ``order`` is compared field by field, then the payload breaks any
     remaining tie, so the survivor is deterministic. Implemented as
     ``min``/``max`` of a struct, which aggregates partially before the shuffle.
+    Order items are column names or Columns.
     """
+    if all(isinstance(o, str) for o in order):
+        return best_per_key_sql(df, keys, [quote(o) for o in order], payload, largest)
     order_fields = [
         (o if isinstance(o, Column) else F.col(o)).alias(f"_o{i}") for i, o in enumerate(order)
     ]
@@ -47,6 +50,19 @@ def best_per_key(
     )
 
 
+def best_per_key_sql(
+    df: DataFrame, keys: Sequence[str], order_sql: Sequence[str], payload: Sequence[str], largest: bool = False
+) -> DataFrame:
+    """:func:`best_per_key` with the order given as SQL expressions, built in one call."""
+    fields = [f"'_o{i}', {o}" for i, o in enumerate(order_sql)]
+    fields += [f"'_p{i}', {quote(p)}" for i, p in enumerate(payload)]
+    agg = "max" if largest else "min"
+    best = F.expr(f"{agg}(named_struct({', '.join(fields)}))").alias("_best")
+    return df.groupBy(*keys).agg(best).selectExpr(
+        *[quote(k) for k in keys], *[f"_best._p{i} AS {quote(p)}" for i, p in enumerate(payload)]
+    )
+
+
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None) -> DataFrame:
     """Keep one whole row per key, the smallest by ``order_by`` then by every other column."""
     payload = [c for c in df.columns if c not in keys]

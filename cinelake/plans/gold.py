@@ -14,8 +14,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.scalars import first_token, run_date, surrogate_key
-from cinelake.operators.aggregates import best_per_key
+from cinelake.functions.scalars import quote, surrogate_key, surrogate_key_sql
+from cinelake.operators.aggregates import best_per_key_sql
 
 UNKNOWN = "Unknown"
 
@@ -75,58 +75,73 @@ def theatre_key(name: Column | str) -> Column:
     return surrogate_key(name, namespace="theatre")
 
 
+def unknown_count_sql(*columns: str) -> str:
+    """How many of the columns hold the ``Unknown`` placeholder, as SQL."""
+    return " + ".join(f"(CASE WHEN {quote(c)} = '{UNKNOWN}' THEN 1 ELSE 0 END)" for c in columns)
+
+
 def unknown_count(*columns: str) -> Column:
     """How many of the columns hold the ``Unknown`` placeholder."""
-    flags = [F.coalesce((F.col(c) == F.lit(UNKNOWN)), F.lit(False)).cast("int") for c in columns]
-    total = flags[0]
-    for f in flags[1:]:
-        total = total + f
-    return total
+    return F.expr(unknown_count_sql(*columns))
+
+
+def _as_of_sql(as_of: _dt.date | str | None) -> str:
+    if as_of is None:
+        as_of = _dt.date.today()
+    if isinstance(as_of, str):
+        as_of = _dt.date.fromisoformat(as_of)
+    return f"DATE'{as_of.isoformat()}'"
+
+
+def validity_sql(as_of: _dt.date | str | None) -> list[str]:
+    """The three validity columns of one current version opened on ``as_of``."""
+    return [f"{_as_of_sql(as_of)} AS start_date", "CAST(NULL AS DATE) AS end_date", "true AS is_current"]
 
 
 def scd2_snapshot(df: DataFrame, as_of: _dt.date | str | None) -> DataFrame:
     """Stamp rows as one current version opened on ``as_of``."""
-    return df.withColumns(
-        {
-            "start_date": run_date(as_of),
-            "end_date": F.lit(None).cast("date"),
-            "is_current": F.lit(True),
-        }
-    )
+    return df.selectExpr("*", *validity_sql(as_of))
 
 
 def survivor(df: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """One row per key: fewest ``Unknown`` attributes, then the smallest attributes in order."""
-    order = [unknown_count(*attributes), *attributes]
-    return best_per_key(df, [key], order, attributes)
+    order = [unknown_count_sql(*attributes), *[quote(a) for a in attributes]]
+    return best_per_key_sql(df, [key], order, attributes)
 
 
 def dim_platform(ott: DataFrame) -> DataFrame:
     """Distinct non-null platforms with an id; no validity columns."""
-    names = ott.select(F.col("platform").alias("platform_name")).where(F.col("platform_name").isNotNull()).distinct()
-    return names.select("platform_name", platform_key("platform_name").alias("platform_id"))
+    names = ott.selectExpr("platform AS platform_name").where("platform_name IS NOT NULL").distinct()
+    return names.selectExpr("platform_name", f"{surrogate_key_sql('platform_name', namespace='platform')} AS platform_id")
 
 
 def dim_movies(ott: DataFrame, as_of: _dt.date | str | None) -> DataFrame:
     """One current row per title across all feeds; listed_in becomes genre."""
-    attrs = ["director", "cast", "listed_in", "duration", "rating"]
-    best = survivor(ott, "title", attrs).withColumnRenamed("listed_in", "genre")
-    return scd2_snapshot(best, as_of).withColumn("movie_id", movie_key("title")).select(*DIM_MOVIES_COLUMNS)
+    best = survivor(ott, "title", ["director", "cast", "listed_in", "duration", "rating"])
+    return best.selectExpr(
+        "title", "director", "`cast`", "listed_in AS genre", "duration", "rating",
+        *validity_sql(as_of),
+        f"{surrogate_key_sql('title', namespace='movie')} AS movie_id",
+    )
 
 
 def dim_location(location: DataFrame, as_of: _dt.date | str | None) -> DataFrame:
     """One current row per title; city is the location text before its first comma."""
-    attrs = ["location", "director", "production_company"]
-    best = survivor(location, "title", attrs).withColumn("city", first_token("location"))
-    return scd2_snapshot(best, as_of).withColumn("location_id", location_key("title")).select(*DIM_LOCATION_COLUMNS)
+    best = survivor(location, "title", ["location", "director", "production_company"])
+    return best.selectExpr(
+        "title", "location", "director", "production_company", "substring_index(location, ',', 1) AS city",
+        *validity_sql(as_of),
+        f"{surrogate_key_sql('title', namespace='location')} AS location_id",
+    )
 
 
 def dim_theatre(theatre: DataFrame, as_of: _dt.date | str | None) -> DataFrame:
     """One current row per theatre name; same-named theatres in different cities merge."""
-    attrs = ["city", "type", "theatre_chain"]
-    best = survivor(theatre, "theatre_name", attrs)
-    return scd2_snapshot(best, as_of).withColumn("theatre_id", theatre_key("theatre_name")).select(
-        *DIM_THEATRE_COLUMNS
+    best = survivor(theatre, "theatre_name", ["city", "type", "theatre_chain"])
+    return best.selectExpr(
+        "theatre_name", "city", "type", "theatre_chain",
+        *validity_sql(as_of),
+        f"{surrogate_key_sql('theatre_name', namespace='theatre')} AS theatre_id",
     )
 
 
@@ -136,23 +151,19 @@ def fact_streaming(ott: DataFrame) -> DataFrame:
     The fact id is unique per row and, for the same silver files, the same
     on every run; it is computed in the scan stage, before any shuffle.
     """
-    return ott.select(
-        movie_key("title").alias("movie_id"),
-        F.when(F.col("platform").isNotNull(), platform_key("platform")).alias("platform_id"),
-        F.col("release_year"),
-        F.monotonically_increasing_id().alias("fact_id"),
+    return ott.selectExpr(
+        f"{surrogate_key_sql('title', namespace='movie')} AS movie_id",
+        f"CASE WHEN platform IS NOT NULL THEN {surrogate_key_sql('platform', namespace='platform')} END AS platform_id",
+        "release_year",
+        "monotonically_increasing_id() AS fact_id",
     )
 
 
 def fact_theatre(theatre: DataFrame) -> DataFrame:
     """One row per silver theatre record; city and type come from the record itself."""
-    return theatre.select(
-        theatre_key("theatre_name").alias("theatre_id"),
-        "city",
-        "average_ticket_price",
-        "total_seats",
-        "no_screens",
-        "type",
+    return theatre.selectExpr(
+        f"{surrogate_key_sql('theatre_name', namespace='theatre')} AS theatre_id",
+        "city", "average_ticket_price", "total_seats", "no_screens", "type",
     )
 
 

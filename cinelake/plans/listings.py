@@ -27,7 +27,7 @@ class ExtractOrderError(ValueError):
 
 def snapshots(title_feed: DataFrame) -> DataFrame:
     """One row per key and extract date: the row that arrived last (ties are exact copies)."""
-    return best_per_key(title_feed, [*KEY, "extract_date"], [F.col("ingested_at")], list(ATTRS), largest=True)
+    return best_per_key(title_feed, [*KEY, "extract_date"], ["ingested_at"], list(ATTRS), largest=True)
 
 
 def attrs_differ(a: str, b: str, attrs=ATTRS) -> Column:

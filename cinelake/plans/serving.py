@@ -12,15 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.scalars import format_label, leading_int, platform_label
+from cinelake.functions.scalars import format_label, leading_int_sql, platform_label_sql
 from cinelake.operators.aggregates import option_list, share_of_total, top_values
 from cinelake.operators.columns import lower_names
 from cinelake.operators.filters import (
     ALL,
     current_rows,
     exclude_sentinel,
-    exclude_values,
-    filter_above,
     filter_between,
     optional_equals,
 )
@@ -62,13 +60,22 @@ def catalog_view(gold: dict[str, DataFrame]) -> DataFrame:
 
 def catalog_clean(view: DataFrame, year_floor: int = YEAR_FLOOR, excluded: Sequence[int] = EXCLUDED_DURATIONS) -> DataFrame:
     """Year floor, null fills, platform labels, parsed durations, excluded duration values."""
-    kept = filter_above(view, "release_year", year_floor)
-    filled = kept.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in ("rating", "genre", "city")}
-    ).withColumns(
-        {"platform": platform_label("platform_name"), "duration_min": leading_int("duration")}
+    kept = view.where(f"release_year > {int(year_floor)}")
+    filled = kept.selectExpr(
+        "title",
+        f"coalesce(genre, '{UNKNOWN}') AS genre",
+        f"coalesce(rating, '{UNKNOWN}') AS rating",
+        "duration",
+        "release_year",
+        "platform_name",
+        f"coalesce(city, '{UNKNOWN}') AS city",
+        f"{platform_label_sql('platform_name')} AS platform",
+        f"{leading_int_sql('duration')} AS duration_min",
     )
-    return exclude_values(filled, "duration_min", list(excluded)).select(*CLEAN_COLUMNS)
+    if not excluded:
+        return filled
+    listed = ", ".join(str(int(v)) for v in excluded)
+    return filled.where(f"duration_min IS NULL OR duration_min NOT IN ({listed})")
 
 
 def theatre_view(dim_theatre: DataFrame) -> DataFrame:

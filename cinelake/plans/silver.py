@@ -8,15 +8,13 @@ only nulls become ``Unknown``; numbers landed as text become integers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cinelake.functions.scalars import to_int
+from cinelake.functions.scalars import quote, sql_string, to_int_sql
 from cinelake.operators.aggregates import union_by_name
-from cinelake.operators.columns import normalize_headers, rename_columns
-from cinelake.operators.joins import broadcast_if_small
+from cinelake.operators.columns import normalize_headers
 from cinelake.sources.raw import CATALOG_FILE_COLUMN, RawFeeds
 
 UNKNOWN = "Unknown"
@@ -76,31 +74,28 @@ def require_columns(df: DataFrame, required: Iterable[str], feed: str) -> None:
         raise MissingColumnsError(f"{feed} lacks required columns: {', '.join(missing)}")
 
 
-def _text(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c)
-
-
-def _text_or_unknown(df: DataFrame, c: str, alias: str) -> Column:
+def _text_sql(df: DataFrame, c: str, alias: str | None = None) -> str:
+    """``c`` with null replaced by ``Unknown``; a missing optional column is all ``Unknown``."""
+    out = quote(alias or c)
     if c in df.columns:
-        return F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias(alias)
-    return F.lit(UNKNOWN).alias(alias)
+        return f"coalesce(CAST({quote(c)} AS STRING), '{UNKNOWN}') AS {out}"
+    return f"'{UNKNOWN}' AS {out}"
 
 
-def clean_catalog(raw: DataFrame, platform: Column | str) -> DataFrame:
-    """One streaming-catalog export: seven columns filled, the year read as an int,
-    tagged with a platform (a literal or a column)."""
+def clean_catalog(raw: DataFrame, platform_sql: str) -> DataFrame:
+    """One or more streaming-catalog exports: seven columns filled, the year read as an int,
+    tagged with a platform given as a SQL expression."""
     df = normalize_headers(raw)
     require_columns(df, CATALOG_REQUIRED, "catalog feed")
-    tag = F.lit(platform) if isinstance(platform, str) else platform
-    return df.select(
-        _text("title"),
-        _text("director"),
-        _text("cast"),
-        to_int("release_year").alias("release_year"),
-        _text("duration"),
-        _text("rating"),
-        _text("listed_in"),
-        tag.alias("platform"),
+    return df.selectExpr(
+        _text_sql(df, "title"),
+        _text_sql(df, "director"),
+        _text_sql(df, "cast"),
+        f"{to_int_sql('release_year')} AS release_year",
+        _text_sql(df, "duration"),
+        _text_sql(df, "rating"),
+        _text_sql(df, "listed_in"),
+        f"{platform_sql} AS platform",
     )
 
 
@@ -112,15 +107,15 @@ def clean_films(raw: DataFrame, platform: str = FILM_TAG) -> DataFrame:
     """
     df = normalize_headers(raw)
     require_columns(df, FILM_REQUIRED, "film feed")
-    return df.select(
-        F.coalesce(F.col("movie_title"), F.lit(UNKNOWN)).alias("title"),
-        F.coalesce(F.col("director_name"), F.lit(UNKNOWN)).alias("director"),
-        F.coalesce(F.col("actor_1_name"), F.lit(UNKNOWN)).alias("cast"),
-        F.lit(0).cast("int").alias("release_year"),
-        F.lit(UNKNOWN).alias("duration"),
-        F.lit(UNKNOWN).alias("rating"),
-        F.coalesce(F.col("genres"), F.lit(UNKNOWN)).alias("listed_in"),
-        F.lit(platform).alias("platform"),
+    return df.selectExpr(
+        _text_sql(df, "movie_title", "title"),
+        _text_sql(df, "director_name", "director"),
+        _text_sql(df, "actor_1_name", "cast"),
+        "CAST(0 AS INT) AS release_year",
+        f"'{UNKNOWN}' AS duration",
+        f"'{UNKNOWN}' AS rating",
+        _text_sql(df, "genres", "listed_in"),
+        f"{sql_string(platform)} AS platform",
     )
 
 
@@ -128,18 +123,17 @@ def clean_locations(raw: DataFrame) -> DataFrame:
     """Filming locations: renamed, text filled, year read as an int; extra columns drop."""
     df = normalize_headers(raw)
     require_columns(df, LOCATION_REQUIRED, "location feed")
-    df = rename_columns(df, {"locations": "location", "actor_1": "actor1", "actor_2": "actor2", "actor_3": "actor3"})
-    return df.select(
-        _text("title"),
-        to_int("release_year").alias("release_year"),
-        _text("location"),
-        _text_or_unknown(df, "fun_facts", "fun_facts"),
-        _text("production_company"),
-        _text("director"),
-        _text_or_unknown(df, "writer", "writer"),
-        _text_or_unknown(df, "actor1", "actor1"),
-        _text_or_unknown(df, "actor2", "actor2"),
-        _text_or_unknown(df, "actor3", "actor3"),
+    return df.selectExpr(
+        _text_sql(df, "title"),
+        f"{to_int_sql('release_year')} AS release_year",
+        _text_sql(df, "locations", "location"),
+        _text_sql(df, "fun_facts"),
+        _text_sql(df, "production_company"),
+        _text_sql(df, "director"),
+        _text_sql(df, "writer"),
+        _text_sql(df, "actor_1", "actor1"),
+        _text_sql(df, "actor_2", "actor2"),
+        _text_sql(df, "actor_3", "actor3"),
     )
 
 
@@ -147,32 +141,31 @@ def clean_theatres(raw: DataFrame) -> DataFrame:
     """Cinema list: four text columns filled, price, seats and screens as ints (default 0)."""
     df = normalize_headers(raw)
     require_columns(df, THEATRE_REQUIRED, "theatre feed")
-    return df.select(
-        _text("theatre_name"),
-        _text("city"),
-        _text("type"),
-        _text("theatre_chain"),
-        to_int("average_ticket_price").alias("average_ticket_price"),
-        to_int("total_seats").alias("total_seats"),
-        to_int("no_screens").alias("no_screens"),
+    return df.selectExpr(
+        _text_sql(df, "theatre_name"),
+        _text_sql(df, "city"),
+        _text_sql(df, "type"),
+        _text_sql(df, "theatre_chain"),
+        f"{to_int_sql('average_ticket_price')} AS average_ticket_price",
+        f"{to_int_sql('total_seats')} AS total_seats",
+        f"{to_int_sql('no_screens')} AS no_screens",
     )
 
 
-def tag_catalog_rows(catalog: DataFrame, manifest: DataFrame, file_col: str = CATALOG_FILE_COLUMN) -> DataFrame:
-    """Attach each catalog row's platform: the manifest tag of its source file.
+def catalog_platform_sql(routes: dict[str, list[str]], file_col: str = CATALOG_FILE_COLUMN) -> str:
+    """Platform of a catalog row: the manifest tag of its source file, as SQL.
 
-    A row whose file is not a catalog file of the manifest fails the job when
-    it is read, with no extra pass over the data.
+    The manifest (a bounded list of files) becomes a literal map, so tagging
+    needs no join. A row whose file is not a catalog file of the manifest
+    fails the job when it is read, with no extra pass over the data.
     """
-    tags = manifest.where(F.col("tag").isin(list(CATALOG_TAGS))).select(
-        F.col("file_name").alias("_file"), F.col("tag").alias("_tag")
-    )
-    joined = catalog.join(broadcast_if_small(tags), catalog[file_col] == F.col("_file"), "left")
-    platform = F.when(
-        F.col("_tag").isNull(),
-        F.raise_error(F.concat(F.lit("catalog file missing from the manifest: "), F.coalesce(F.col(file_col), F.lit("null")))),
-    ).otherwise(F.col("_tag"))
-    return joined.withColumn("_platform", platform).drop("_file", "_tag")
+    pairs = [(f, tag) for tag in CATALOG_TAGS for f in routes.get(tag, [])]
+    f = quote(file_col)
+    missing = f"raise_error(concat('catalog file missing from the manifest: ', coalesce({f}, 'null')))"
+    if not pairs:
+        return missing
+    entries = ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in pairs)
+    return f"coalesce(try_element_at(map({entries}), {f}), {missing})"
 
 
 def manifest_routes(manifest: DataFrame, max_files: int = 10_000) -> dict[str, list[str]]:
@@ -194,17 +187,16 @@ def manifest_routes(manifest: DataFrame, max_files: int = 10_000) -> dict[str, l
 
 def silver_ott(feeds: RawFeeds) -> DataFrame:
     """Catalog exports plus the film feed, one row per input row, tagged by platform."""
-    tagged = tag_catalog_rows(feeds.title_feed, feeds.manifest)
-    catalog = clean_catalog(tagged, F.col("_platform"))
-    films = clean_films(feeds.film_metadata)
-    return catalog.unionByName(films)
+    return build_silver(feeds)["ott"]
 
 
 def silver_location(feeds: RawFeeds) -> DataFrame:
+    """Filming locations, one row per input row."""
     return clean_locations(feeds.film_locations)
 
 
 def silver_theatre(feeds: RawFeeds) -> DataFrame:
+    """Cinema list, one row per input row."""
     return clean_theatres(feeds.theatre_list)
 
 
@@ -216,8 +208,7 @@ def build_silver(feeds: RawFeeds) -> dict[str, DataFrame]:
     routes = manifest_routes(feeds.manifest)
     ott_parts: list[DataFrame] = []
     if any(t in routes for t in CATALOG_TAGS):
-        tagged = tag_catalog_rows(feeds.title_feed, feeds.manifest)
-        ott_parts.append(clean_catalog(tagged, F.col("_platform")))
+        ott_parts.append(clean_catalog(feeds.title_feed, catalog_platform_sql(routes)))
     if FILM_TAG in routes:
         ott_parts.append(clean_films(feeds.film_metadata, FILM_TAG))
     out: dict[str, DataFrame] = {}
@@ -228,7 +219,3 @@ def build_silver(feeds: RawFeeds) -> dict[str, DataFrame]:
     if THEATRE_TAG in routes:
         out["theatre"] = clean_theatres(feeds.theatre_list)
     return out
-
-
-def ordered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

@@ -42,7 +42,7 @@ def dim_channel(video_stats: DataFrame) -> DataFrame:
     latest = best_per_key(
         video_stats,
         ["channel_id"],
-        [F.col("captured_at"), F.col("video_id"), F.col("channel_title")],
+        ["captured_at", "video_id", "channel_title"],
         ["channel_title"],
         largest=True,
     )
@@ -65,7 +65,7 @@ def fact_youtube(video_stats: DataFrame) -> DataFrame:
     best = best_per_key(
         video_stats,
         ["video_id"],
-        [F.col("view_count"), F.col("captured_at")],
+        ["view_count", "captured_at"],
         ["channel_id", "category_id", "published_date", "view_count", "like_count", "comment_count"],
         largest=True,
     )

@@ -81,7 +81,7 @@ class UpsertSink:
 
     def _newest(self, df: DataFrame) -> DataFrame:
         payload = [c for c in self.columns if c not in self.keys]
-        best = best_per_key(df, self.keys, [F.col(c) for c in self.order], payload, largest=True)
+        best = best_per_key(df, self.keys, self.order, payload, largest=True)
         return best.select(*self.columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
