@@ -60,9 +60,9 @@ def mart_channel_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
     feeds = video_feeds(spark, root)
-    return videos.category_engagement(
-        videos.fact_youtube(feeds.video_stats), videos.dim_category(feeds.video_stats, feeds.video_category)
-    )
+    # Names come from the category list itself: the same names the category
+    # dimension carries, from a small table whose size is cheap to check.
+    return videos.category_engagement(videos.fact_youtube(feeds.video_stats), feeds.video_category)
 
 
 def channel_top_videos(spark: SparkSession, root: str) -> DataFrame:

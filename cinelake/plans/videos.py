@@ -106,7 +106,11 @@ def mart_channel_performance(fact: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def category_engagement(fact: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per non-null category: videos, total views and (likes + comments) / views."""
+    """Per non-null category: videos, total views and (likes + comments) / views.
+
+    ``categories`` maps category_id to category_name (the category list or
+    dimension); an unlisted id gets a null name.
+    """
     totals = (
         fact.where(F.col("category_id").isNotNull())
         .groupBy("category_id")
@@ -116,7 +120,7 @@ def category_engagement(fact: DataFrame, categories: DataFrame) -> DataFrame:
             F.sum(F.col("like_count") + F.col("comment_count")).alias("_reactions"),
         )
     )
-    names = broadcast_if_small(categories.select("category_id", "category_name"))
+    names = broadcast_if_small(categories.select("category_id", "category_name").dropDuplicates(["category_id"]))
     return totals.join(names, "category_id", "left").select(
         "category_id",
         "category_name",
