@@ -48,16 +48,19 @@ def sql_string(text: str) -> str:
 
 
 def to_int_sql(name: str, default: int = 0) -> str:
+    """SQL text of :func:`to_int` over a named column."""
     text = f"CAST({quote(name)} AS STRING)"
     whole = f"regexp_extract({text}, {sql_string(INT_TEXT_PATTERN)}, 1)"
     return f"coalesce(try_cast({whole} AS INT), {int(default)})"
 
 
 def leading_int_sql(name: str) -> str:
+    """SQL text of :func:`leading_int` over a named column."""
     return f"try_cast(regexp_extract({quote(name)}, {sql_string(LEADING_INT_PATTERN)}, 1) AS INT)"
 
 
 def classify_keywords_sql(name: str, rules, default: str) -> str:
+    """SQL text of :func:`classify_keywords` over a named column."""
     lowered = f"lower({quote(name)})"
     cases = " ".join(
         f"WHEN coalesce(contains({lowered}, {sql_string(word.lower())}), false) THEN {sql_string(label)}"
@@ -67,10 +70,12 @@ def classify_keywords_sql(name: str, rules, default: str) -> str:
 
 
 def platform_label_sql(name: str) -> str:
+    """SQL text of :func:`platform_label` over a named column."""
     return classify_keywords_sql(name, PLATFORM_KEYWORDS, PLATFORM_DEFAULT)
 
 
 def surrogate_key_sql(*names: str, namespace: str = "") -> str:
+    """SQL text of :func:`surrogate_key` over named columns."""
     parts = [sql_string(namespace + "|")]
     for n in names:
         text = f"CAST({quote(n)} AS STRING)"

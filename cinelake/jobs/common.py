@@ -23,14 +23,17 @@ def resolve_as_of(as_of: _dt.date | str | None) -> _dt.date:
 
 
 def raw_feeds(spark: SparkSession, root: str) -> RawFeeds:
+    """The catalog, film, location and theatre feeds and the manifest of a raw folder."""
     return RawFeeds.from_root(spark, root)
 
 
 def video_feeds(spark: SparkSession, root: str) -> VideoFeeds:
+    """The trending-video captures and the category list of a raw folder."""
     return VideoFeeds.from_root(spark, root)
 
 
 def lake_for(spark: SparkSession, root: str) -> Lake:
+    """The lake kept for one raw folder."""
     return Lake.for_input(spark, root)
 
 

@@ -37,50 +37,62 @@ def theatre_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def year_range(spark: SparkSession, root: str) -> DataFrame:
+    """Bounds of the year filter: smallest and largest release year of the cleaned catalog."""
     return serving.year_range(clean_catalog_rows(spark, root))
 
 
 def rating_options(spark: SparkSession, root: str) -> DataFrame:
+    """Rating filter choices: All, then every rating in code-point order."""
     return serving.rating_options(clean_catalog_rows(spark, root))
 
 
 def catalog_filtered(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """The cleaned catalog under the platform, rating and year filters."""
     return _filtered(spark, root, platform, rating, year_lo, year_hi)
 
 
 def dashboard_kpis(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Distinct titles, platforms and cities, and rows, under the filters."""
     return serving.kpis(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
 def titles_per_year(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Distinct titles per release year under the filters."""
     return serving.titles_per_year(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
 def top_genres(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Ten most frequent genre strings under the filters."""
     return serving.top_genres(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
 def top_ratings(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Ten most frequent known ratings under the filters."""
     return serving.top_ratings(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
 def top_durations(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Ten most frequent parsed durations under the filters."""
     return serving.top_durations(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
 def rating_share(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Shares of the top ten known ratings, within those ten."""
     return serving.rating_share(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
 def platform_distribution(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Rows per platform label under the filters."""
     return serving.platform_distribution(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
 def titles_per_platform(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Distinct titles per platform label under the filters."""
     return serving.titles_per_platform(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
 def platform_share(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Each platform label's share of the filtered rows."""
     return serving.platform_share(_filtered(spark, root, platform, rating, year_lo, year_hi))
 
 
@@ -90,6 +102,7 @@ def top_theatres(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Headline numbers for every platform and rating choice."""
     return serving.kpi_grid(clean_catalog_rows(spark, root))
 
 

@@ -13,6 +13,7 @@ from cinelake.sources.raw import read_table
 
 
 def listing_store(spark: SparkSession, root: str) -> listings.ListingHistory:
+    """The stored listing history kept for one raw folder."""
     return listings.ListingHistory(spark, lake_for(spark, root).path("history", "listing_versions"))
 
 

@@ -42,6 +42,7 @@ def run_gold(silver: dict[str, DataFrame], lake: Lake, as_of: _dt.date) -> dict[
 
 
 def database_for(lake: Lake) -> str:
+    """Catalog database name for a lake."""
     base = re.sub(r"[^0-9a-zA-Z_]", "_", lake.root.rstrip("/").rsplit("/", 1)[-1]).lower()
     return f"cinelake_{base}"
 
@@ -133,26 +134,32 @@ def _gold_one(spark: SparkSession, root: str, name: str, as_of) -> DataFrame:
 
 
 def gold_dim_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the platform dimension."""
     return _gold_one(spark, root, "dim_platform", None)
 
 
 def gold_dim_movies(spark: SparkSession, root: str, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Write and return the movie dimension, stamped with the run date."""
     return _gold_one(spark, root, "dim_movies", as_of)
 
 
 def gold_dim_location(spark: SparkSession, root: str, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Write and return the location dimension, stamped with the run date."""
     return _gold_one(spark, root, "dim_location", as_of)
 
 
 def gold_dim_theatre(spark: SparkSession, root: str, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Write and return the theatre dimension, stamped with the run date."""
     return _gold_one(spark, root, "dim_theatre", as_of)
 
 
 def gold_fact_streaming(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the streaming fact."""
     return _gold_one(spark, root, "fact_streaming", None)
 
 
 def gold_fact_theatre(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the theatre fact."""
     return _gold_one(spark, root, "fact_theatre", None)
 
 

@@ -60,18 +60,22 @@ GOLD_TABLES = ("dim_platform", "dim_movies", "dim_location", "dim_theatre", "fac
 
 
 def movie_key(title: Column | str) -> Column:
+    """Surrogate key of a movie, from its title."""
     return surrogate_key(title, namespace="movie")
 
 
 def platform_key(platform: Column | str) -> Column:
+    """Surrogate key of a platform, from its name."""
     return surrogate_key(platform, namespace="platform")
 
 
 def location_key(title: Column | str) -> Column:
+    """Surrogate key of a location row, from its title."""
     return surrogate_key(title, namespace="location")
 
 
 def theatre_key(name: Column | str) -> Column:
+    """Surrogate key of a theatre, from its name."""
     return surrogate_key(name, namespace="theatre")
 
 
@@ -168,6 +172,7 @@ def fact_theatre(theatre: DataFrame) -> DataFrame:
 
 
 def build_dimensions(silver: dict[str, DataFrame], as_of: _dt.date | str | None) -> dict[str, DataFrame]:
+    """The four dimensions, lazily, all stamped with the same run date."""
     return {
         "dim_platform": dim_platform(silver["ott"]),
         "dim_movies": dim_movies(silver["ott"], as_of),
@@ -177,6 +182,7 @@ def build_dimensions(silver: dict[str, DataFrame], as_of: _dt.date | str | None)
 
 
 def build_facts(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The two facts, lazily; their keys are computed from natural keys."""
     return {
         "fact_streaming": fact_streaming(silver["ott"]),
         "fact_theatre": fact_theatre(silver["theatre"]),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -107,6 +107,7 @@ def column_profile(df: DataFrame, table_name: str, int_columns: Iterable[str] =
 
 
 def raw_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Column profiles of several raw tables (name -> DataFrame), one row per column."""
     return _one_row_union(column_profile(df, name, INT_COLUMNS.get(name, ())) for name, df in tables.items())
 
 
@@ -122,6 +123,7 @@ def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def raw_duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact repeated rows of several raw tables (name -> DataFrame), one row per table."""
     return _one_row_union(duplicate_counts(df, name) for name, df in tables.items())
 
 
@@ -204,7 +206,3 @@ def audit_platform_rows(fact: DataFrame) -> DataFrame:
 def audit_theatre_cities(dim_theatre: DataFrame, n: int = 5) -> DataFrame:
     """Dimension rows for the first ``n`` cities in name order (all rows, no filters)."""
     return first_groups(dim_theatre, "city", n)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -115,6 +115,7 @@ def kpis(view: DataFrame) -> DataFrame:
 
 
 def titles_per_year(view: DataFrame) -> DataFrame:
+    """Distinct titles per release year present (no gap filling)."""
     return (
         view.where(F.col("release_year").isNotNull())
         .groupBy("release_year")
@@ -123,14 +124,17 @@ def titles_per_year(view: DataFrame) -> DataFrame:
 
 
 def top_genres(view: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent whole genre strings by rows, ties by genre."""
     return top_values(view, "genre", k)
 
 
 def top_ratings(view: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent ratings other than Unknown, ties by rating."""
     return top_values(exclude_sentinel(view, "rating", UNKNOWN), "rating", k)
 
 
 def top_durations(view: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent parsed durations (minutes or seasons), ties by the smaller value."""
     return top_values(view, "duration_min", k)
 
 
@@ -140,18 +144,22 @@ def rating_share(view: DataFrame, k: int = 10) -> DataFrame:
 
 
 def platform_distribution(view: DataFrame) -> DataFrame:
+    """Rows per platform label, largest first, uncut."""
     return top_values(view, "platform")
 
 
 def titles_per_platform(view: DataFrame) -> DataFrame:
+    """Distinct titles per platform label."""
     return view.groupBy("platform").agg(F.count_distinct("title").alias("titles"))
 
 
 def top_theatres(theatres: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent theatre labels; the catalog filters do not apply."""
     return top_values(theatres, "label", k)
 
 
 def platform_share(view: DataFrame) -> DataFrame:
+    """Each platform label's share of the rows, half up to one decimal."""
     return share_of_total(platform_distribution(view))
 
 

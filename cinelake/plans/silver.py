@@ -69,6 +69,7 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(df: DataFrame, required: Iterable[str], feed: str) -> None:
+    """Fail with one error naming every required column the feed lacks."""
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise MissingColumnsError(f"{feed} lacks required columns: {', '.join(missing)}")
