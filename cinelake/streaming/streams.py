@@ -40,9 +40,18 @@ def read_stream(
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a raw table of the landing folder ``root``: its file ``<name>.parquet`` and any
-    later files landed beside it as ``<name>*.parquet``."""
-    return read_stream(spark, root, f"{name}*.parquet", max_files_per_trigger=max_files_per_trigger)
+    """Stream a raw table of the landing folder ``root``.
+
+    A table stored as a folder ``<name>.parquet/`` is streamed as that
+    folder; a table stored as a single file is streamed with every later
+    file landed beside it as ``<name>*.parquet``.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single_file:
+        return read_stream(spark, root, f"{name}*.parquet", max_files_per_trigger=max_files_per_trigger)
+    return read_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
 def run_to_end(query: StreamingQuery) -> None:
