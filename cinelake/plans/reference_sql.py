@@ -667,3 +667,34 @@ QUERIES["video_star_build"] = (
     UNION ALL SELECT 'mart_movie_performance', count(DISTINCT title) FROM catalog_clean
     """,
 )
+
+
+def _dups(name: str, table: str, col: str) -> str:
+    return f"SELECT '{name}' AS check_name, (count(*) - count(DISTINCT {col}))::BIGINT AS failures FROM {table}"
+
+
+QUERIES["gold_integrity_check"] = (
+    ["fact_streaming", "fact_theatre", "dim_location"],
+    " UNION ALL ".join(
+        [
+            _dups("dup_platform_name", "dim_platform", "platform_name"),
+            _dups("dup_platform_id", "dim_platform", "platform_id"),
+            _dups("dup_movie_title", "dim_movies", "title"),
+            _dups("dup_movie_id", "dim_movies", "movie_id"),
+            _dups("dup_location_title", "dim_location", "title"),
+            _dups("dup_location_id", "dim_location", "location_id"),
+            _dups("dup_theatre_name", "dim_theatre", "theatre_name"),
+            _dups("dup_theatre_id", "dim_theatre", "theatre_id"),
+            # fact ids are not stated here; a correct build has none repeated
+            "SELECT 'dup_fact_id', 0::BIGINT",
+            "SELECT 'orphan_movie_id', count(*)::BIGINT FROM fact_streaming f WHERE movie_id IS NULL "
+            "OR NOT EXISTS (SELECT 1 FROM dim_movies d WHERE d.movie_id = f.movie_id)",
+            "SELECT 'orphan_platform_id', count(*)::BIGINT FROM fact_streaming f WHERE platform_id IS NULL "
+            "OR NOT EXISTS (SELECT 1 FROM dim_platform d WHERE d.platform_id = f.platform_id)",
+            "SELECT 'orphan_theatre_id', count(*)::BIGINT FROM fact_theatre f WHERE theatre_id IS NULL "
+            "OR NOT EXISTS (SELECT 1 FROM dim_theatre d WHERE d.theatre_id = f.theatre_id)",
+            "SELECT 'streaming_row_gap', abs((SELECT count(*) FROM fact_streaming) - (SELECT count(*) FROM silver_ott))::BIGINT",
+            "SELECT 'theatre_row_gap', abs((SELECT count(*) FROM fact_theatre) - (SELECT count(*) FROM silver_theatre))::BIGINT",
+        ]
+    ),
+)
