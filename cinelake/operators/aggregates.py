@@ -64,7 +64,11 @@ def best_per_key_sql(
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None) -> DataFrame:
-    """Keep one whole row per key, the smallest by ``order_by`` then by every other column."""
+    """Keep one whole row per key, the smallest by ``order_by`` then by every other column.
+
+    ``order_by`` holds values compared ascending (nulls first); negate a
+    number, or use :func:`best_per_key` with ``largest=True``, to prefer large ones.
+    """
     payload = [c for c in df.columns if c not in keys]
     return best_per_key(df, keys, list(order_by or []), payload).select(*df.columns)
 
