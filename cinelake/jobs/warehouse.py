@@ -34,10 +34,22 @@ def run_silver(feeds: RawFeeds, lake: Lake) -> dict[str, DataFrame]:
     return {name: lake.write(df, "silver", name) for name, df in built.items()}
 
 
+# Columns each fact is sorted by within its files, so that Parquet row-group
+# statistics let filters on them (the dashboard's year range) skip data.
+FACT_SORT = {"fact_streaming": ("release_year",), "fact_theatre": ("city",)}
+
+
 def run_gold(silver: dict[str, DataFrame], lake: Lake, as_of: _dt.date) -> dict[str, DataFrame]:
-    """Write the four dimensions, then the two facts, and read all six back."""
+    """Write the four dimensions, then the two facts, and read all six back.
+
+    Facts are sorted within each task by their filter column (no shuffle),
+    which keeps row-group statistics selective for pushed-down filters.
+    """
     dims = {name: lake.write(df, "gold", name) for name, df in gold_plan.build_dimensions(silver, as_of).items()}
-    facts = {name: lake.write(df, "gold", name) for name, df in gold_plan.build_facts(silver).items()}
+    facts = {
+        name: lake.write(df.sortWithinPartitions(*FACT_SORT[name]), "gold", name)
+        for name, df in gold_plan.build_facts(silver).items()
+    }
     return {**dims, **facts}
 
 
