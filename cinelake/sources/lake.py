@@ -95,13 +95,6 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-            return True
-        except Exception:
-            return False
-
 
 def table_counts(tables: dict[str, DataFrame], name_col: str = "table_name", extra: dict[str, str] | None = None) -> DataFrame:
     """One row per table with its row count, computed by Spark from the tables."""
