@@ -10,6 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinelake.operators.columns import normalize_headers
 
 # Raw tables of the warehouse, by name.
 RAW_TABLES = (
@@ -93,3 +96,45 @@ class VideoFeeds:
             video_stats=read_table(spark, root, "video_stats"),
             video_category=read_table(spark, root, "video_category"),
         )
+
+
+# Manifest tags of the catalog exports, and the raw table behind every other tag.
+CATALOG_FILE_TAGS = ("Netflix", "Amazon", "Disney")
+TAG_TABLES = {"Movies": "film_metadata", "location": "film_locations", "theatre": "theatre_list"}
+
+
+def feeds_from_csv(spark: SparkSession, folder: str, manifest: DataFrame, max_files: int = 10_000, **options) -> RawFeeds:
+    """Raw feeds read from the CSV exports a manifest lists, every value as text.
+
+    Catalog exports (one file per provider, columns in any order and header
+    case) become one catalog table with each row's ``source_file``; the
+    film, location and theatre files become their own tables. The manifest
+    is a bounded list of files, read once on the driver.
+    """
+    rows = manifest.select("file_name", "tag").limit(max_files + 1).collect()
+    if len(rows) > max_files:
+        raise ValueError(f"manifest lists more than {max_files} files")
+    catalog, tables = [], {}
+    for r in rows:
+        df = normalize_headers(csv_scan(spark, f"{folder.rstrip('/')}/{r['file_name']}", **options))
+        if r["tag"] in CATALOG_FILE_TAGS:
+            catalog.append(df.withColumn(CATALOG_FILE_COLUMN, F.lit(r["file_name"])))
+        elif r["tag"] in TAG_TABLES:
+            tables[TAG_TABLES[r["tag"]]] = df
+        else:
+            raise ValueError(f"unknown manifest tag {r['tag']!r} for file {r['file_name']!r}")
+    if not catalog:
+        raise ValueError("the manifest lists no catalog export")
+    title_feed = catalog[0]
+    for df in catalog[1:]:
+        title_feed = title_feed.unionByName(df, allowMissingColumns=True)
+    missing = [t for t in TAG_TABLES.values() if t not in tables]
+    if missing:
+        raise ValueError(f"the manifest lists no file for: {', '.join(missing)}")
+    return RawFeeds(
+        title_feed=title_feed,
+        film_metadata=tables["film_metadata"],
+        film_locations=tables["film_locations"],
+        theatre_list=tables["theatre_list"],
+        manifest=manifest,
+    )

@@ -8,14 +8,12 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinelake.jobs.warehouse import run_gold, run_silver
-from cinelake.operators import union_by_name
-from cinelake.operators.columns import normalize_headers
 from cinelake.plans import quality, serving
 from cinelake.plans.serving import Filters
-from cinelake.sources import Lake, RawFeeds, csv_scan
+from cinelake.sources import Lake, RawFeeds
+from cinelake.sources.raw import feeds_from_csv
 
 FILES = {
     "netflix_titles.csv": """show_id,Title,Director,Cast,Release Year,Rating,Duration,Listed In
@@ -67,24 +65,8 @@ def built(spark):
         with open(os.path.join(folder, name), "w") as fh:
             fh.write(text)
 
-    def scan(name):
-        return csv_scan(spark, os.path.join(folder, name))
-
-    catalog = union_by_name(
-        [
-            normalize_headers(scan(n)).withColumn("source_file", F.lit(n)).select(
-                "title", "director", "cast", "release_year", "rating", "duration", "listed_in", "source_file"
-            )
-            for n in ("netflix_titles.csv", "amazon_prime_titles.csv", "disney_plus_titles.csv")
-        ]
-    )
-    feeds = RawFeeds(
-        title_feed=catalog,
-        film_metadata=scan("movie_metadata.csv"),
-        film_locations=scan("film_locations.csv"),
-        theatre_list=scan("theatre_list.csv"),
-        manifest=spark.createDataFrame(MANIFEST, "file_name string, tag string, subject string"),
-    )
+    manifest = spark.createDataFrame(MANIFEST, "file_name string, tag string, subject string")
+    feeds = feeds_from_csv(spark, folder, manifest)
     lake = Lake(spark, os.path.join(folder, "lake"))
     silver = run_silver(feeds, lake)
     gold = run_gold(silver, lake, AS_OF)
