@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-import os
 import tempfile
 
 from cinelake.jobs.common import raw_feeds, silver_tables
