@@ -135,3 +135,8 @@ def dashboard_refresh(
         return lake.write(series, "serving", "dashboard_series")
     finally:
         clean.unpersist()
+
+
+def rating_by_platform(spark: SparkSession, root: str, platform: str = "All", rating: str = "All", year_lo=None, year_hi=None) -> DataFrame:
+    """Rows per platform label and rating under the filters."""
+    return serving.rating_by_platform(_filtered(spark, root, platform, rating, year_lo, year_hi))

@@ -99,3 +99,8 @@ def approx_daily_distinct_videos(spark: SparkSession, root: str) -> DataFrame:
 def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of views per category."""
     return videos.approx_view_quantiles(_fact(spark, root))
+
+
+def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and trending day: distinct trending videos and their views."""
+    return videos.category_daily_trend(video_feeds(spark, root).video_stats)

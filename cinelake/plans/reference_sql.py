@@ -698,3 +698,14 @@ QUERIES["gold_integrity_check"] = (
         ]
     ),
 )
+
+QUERIES["rating_by_platform"] = (
+    ["catalog_clean"],
+    "SELECT platform, rating, count(*) AS n FROM catalog_clean GROUP BY platform, rating",
+)
+QUERIES["category_daily_trend"] = (
+    [],
+    "SELECT category_id, trending_date, count(*) AS videos, sum(v)::BIGINT AS views FROM ("
+    "SELECT category_id, trending_date, video_id, max(view_count) AS v FROM video_stats "
+    "WHERE category_id IS NOT NULL GROUP BY ALL) GROUP BY category_id, trending_date",
+)

@@ -237,3 +237,8 @@ def dashboard_series(clean: DataFrame, theatres: DataFrame, filters: Filters = F
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rating_by_platform(view: DataFrame) -> DataFrame:
+    """Rows per platform label and rating (``Unknown`` included): the rating mix of each platform."""
+    return view.groupBy("platform", "rating").agg(F.count(F.lit(1)).alias("n"))

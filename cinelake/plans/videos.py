@@ -199,3 +199,17 @@ def approx_view_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"),
     )
+
+
+def category_daily_trend(video_stats: DataFrame) -> DataFrame:
+    """Per category and trending day: distinct trending videos and the sum of their largest views.
+
+    Captures are first reduced to one row per video and day (partial
+    aggregation), so a busy category never gathers raw captures in one task.
+    """
+    per_video = video_stats.where(F.col("category_id").isNotNull()).groupBy(
+        "category_id", "trending_date", "video_id"
+    ).agg(F.max("view_count").alias("views"))
+    return per_video.groupBy("category_id", "trending_date").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("views").cast("long").alias("views")
+    )
