@@ -2,7 +2,7 @@
 
 Each query is written independently of the Spark code, from the rules in
 the docstrings, over the raw tables registered as views under their own
-names. Shared steps are top-level constants; :func:`reference_queries`
+names. Instants are returned as UTC wall-clock timestamps. Shared steps are top-level constants; :func:`reference_queries`
 composes them into one statement per query with a WITH clause.
 """
 
@@ -472,10 +472,11 @@ QUERIES: dict[str, tuple[list[str], str]] = {
               FROM listing_flags GROUP BY extract_date)
         """,
     ),
-    "title_feed_stream_ingest": ([], "SELECT * FROM title_feed"),
+    "title_feed_stream_ingest": ([], "SELECT * REPLACE (timezone('UTC', ingested_at) AS ingested_at) FROM title_feed"),
     "current_listing_stream": (
         [],
-        "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY source_file, show_id "
+        "SELECT * EXCLUDE (rn) REPLACE (timezone('UTC', ingested_at) AS ingested_at) FROM ("
+        "SELECT *, row_number() OVER (PARTITION BY source_file, show_id "
         "ORDER BY extract_date DESC, ingested_at DESC) AS rn FROM title_feed) WHERE rn = 1",
     ),
     "weekly_listing_counts_stream": (
@@ -485,7 +486,8 @@ QUERIES: dict[str, tuple[list[str], str]] = {
     ),
     "video_latest_stream": (
         [],
-        "SELECT video_id, trending_date, channel_id, view_count, like_count, comment_count, captured_at FROM ("
+        "SELECT video_id, trending_date, channel_id, view_count, like_count, comment_count, "
+        "timezone('UTC', captured_at) AS captured_at FROM ("
         "SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY trending_date DESC, captured_at DESC) AS rn "
         "FROM video_stats) WHERE rn = 1",
     ),
@@ -495,7 +497,9 @@ QUERIES: dict[str, tuple[list[str], str]] = {
         "SELECT channel_id, trending_date, video_id, max(view_count) AS v FROM video_stats GROUP BY ALL) "
         "GROUP BY channel_id, trending_date",
     ),
-    "trending_dedupe_stream": ([], "SELECT DISTINCT * FROM video_stats"),
+    "trending_dedupe_stream": (
+        [], "SELECT DISTINCT * REPLACE (timezone('UTC', captured_at) AS captured_at) FROM video_stats"
+    ),
     "silver_build": (
         ["silver_ott", "silver_location", "silver_theatre"],
         "SELECT 'ott' AS table_name, count(*) AS rows FROM silver_ott UNION ALL "
