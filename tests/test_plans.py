@@ -46,3 +46,27 @@ def test_fact_build_has_no_join(spark, sf001):
     text = plan_text(fact)
     assert "Join" not in text
     assert "Exchange" not in text
+
+
+def _jobs():
+    import inspect
+
+    from cinelake.jobs import dashboard, insights, listings, streams, videos, warehouse
+
+    for module in (warehouse, dashboard, insights, listings, videos, streams):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] and not name.startswith("_"):
+                if inspect.signature(fn).return_annotation in ("DataFrame",):
+                    yield name, fn
+
+
+def test_no_job_pairs_rows_or_runs_python(spark, sf0001):
+    """No job plan holds a nested-loop or cartesian join, or evaluates Python per row."""
+    seen = 0
+    for name, fn in _jobs():
+        text = plan_text(fn(spark, sf0001))
+        for node in ("NestedLoop", "CartesianProduct", "EvalPython"):
+            assert node not in text, (name, node)
+        seen += 1
+    assert seen >= 70
