@@ -10,11 +10,10 @@ import datetime as _dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.jobs.common import clean_catalog_rows, gold_tables, lake_for, resolve_as_of
+from cinelake.jobs.common import clean_catalog_rows, gold_tables, lake_for, raw_feeds, resolve_as_of
 from cinelake.jobs.warehouse import load_warehouse, run_gold, run_silver
 from cinelake.plans import serving
 from cinelake.plans.serving import Filters
-from cinelake.jobs.common import raw_feeds
 
 
 def _filtered(spark: SparkSession, root: str, platform: str, rating: str, year_lo, year_hi) -> DataFrame:
