@@ -83,9 +83,13 @@ def _text_sql(df: DataFrame, c: str, alias: str | None = None) -> str:
     return f"'{UNKNOWN}' AS {out}"
 
 
-def clean_catalog(raw: DataFrame, platform_sql: str) -> DataFrame:
+def clean_catalog(raw: DataFrame, platform: str | None = None, *, platform_sql: str | None = None) -> DataFrame:
     """One or more streaming-catalog exports: seven columns filled, the year read as an int,
-    tagged with a platform given as a SQL expression."""
+    tagged with a platform: a fixed name for one export, or a SQL expression per row."""
+    if platform_sql is None:
+        if platform is None:
+            raise ValueError("give the platform name or a platform expression")
+        platform_sql = sql_string(platform)
     df = normalize_headers(raw)
     require_columns(df, CATALOG_REQUIRED, "catalog feed")
     return df.selectExpr(
@@ -209,7 +213,7 @@ def build_silver(feeds: RawFeeds) -> dict[str, DataFrame]:
     routes = manifest_routes(feeds.manifest)
     ott_parts: list[DataFrame] = []
     if any(t in routes for t in CATALOG_TAGS):
-        ott_parts.append(clean_catalog(feeds.title_feed, catalog_platform_sql(routes)))
+        ott_parts.append(clean_catalog(feeds.title_feed, platform_sql=catalog_platform_sql(routes)))
     if FILM_TAG in routes:
         ott_parts.append(clean_films(feeds.film_metadata, FILM_TAG))
     out: dict[str, DataFrame] = {}

@@ -86,3 +86,15 @@ def test_union_by_name_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x")], "n int, s string")
     b = spark.createDataFrame([("x", 1)], "s string, n int")
     assert union_by_name([a, b, a]).count() == 3
+
+
+def test_clean_catalog_with_a_fixed_platform(spark):
+    from cinelake.plans.silver import clean_catalog
+
+    # A made-up export row with mixed header case and a missing director.
+    raw = spark.createDataFrame(
+        [("Alpha", None, "A, B", " 2019 ", "90 min", "PG", "Drama")],
+        "Title string, Director string, Cast string, `Release Year` string, Duration string, Rating string, `Listed In` string",
+    )
+    row = clean_catalog(raw, "Netflix").first()
+    assert tuple(row) == ("Alpha", "Unknown", "A, B", 2019, "90 min", "PG", "Drama", "Netflix")
