@@ -126,6 +126,24 @@ class UpsertSink:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return self._newest(rows)
 
+    def pending_batches(self) -> int:
+        """Change folders written since the last compaction (read from file names, no job)."""
+        changes = self._changes()
+        if changes is None:
+            return 0
+        _, upto = self._base_upto()
+        batches = set()
+        for f in changes.inputFiles():
+            for part in f.split("/"):
+                if part.startswith("batch="):
+                    batches.add(int(part[len("batch="):]))
+        return len([b for b in batches if upto is None or b > upto])
+
+    def maybe_compact(self, max_pending: int = 50) -> None:
+        """Compact once more than ``max_pending`` change folders have piled up."""
+        if self.pending_batches() > max_pending:
+            self.compact()
+
     def compact(self) -> DataFrame:
         """Write the merged table as a new base version covering every batch so far."""
         changes = self._changes()

@@ -111,6 +111,9 @@ def test_upsert_sink_replay_and_compaction(spark):
     sink(b1, 1)  # a replayed batch overwrites its own changes
     want = [("a", 3, "y"), ("b", 1, "x"), ("c", 1, "x")]
     assert sorted(tuple(r) for r in sink.table().collect()) == want
+    assert sink.pending_batches() == 2
     sink.compact()
+    assert sink.pending_batches() == 0
     sink(spark.createDataFrame([("b", 5, "new")], "k string, t int, v string"), 2)
+    assert sink.pending_batches() == 1
     assert sorted(tuple(r) for r in sink.table().collect()) == [("a", 3, "y"), ("b", 5, "new"), ("c", 1, "x")]
