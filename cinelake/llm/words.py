@@ -21,6 +21,9 @@ _STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Kinds of bytes: small letters (and all beyond ASCII), capitals, digits, any other byte itself.
+_KIND = np.arange(256, dtype=np.uint8)
+_KIND[97:123], _KIND[128:], _KIND[65:91], _KIND[48:58] = 97, 97, 65, 48
 # Bytes hashed together: bounds the arrays held at once (a longer text is taken alone).
 SLICE_BYTES = 1 << 20
 
@@ -68,6 +71,17 @@ class Words:
         back = _powers_to(len(self.data))[1]
         return mix((self.sums[end] - self.sums[self.start]) * back[self.start])
 
+    def shapes(self) -> np.ndarray:
+        """A hash of each word's shape: its kinds of characters in order, without repeats."""
+        kind = _KIND[self.data]
+        new = np.ones(len(kind), bool)
+        new[1:] = kind[1:] != kind[:-1]
+        new[self.start] = True
+        place = np.cumsum(new)
+        power, back = _powers_to(len(kind) + 1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(new, _LETTER[kind] * power[place], np.uint64(0)))])
+        return mix((sums[self.end] - sums[self.start]) * back[place[self.start]])
+
 
 def hashed_words(texts: pa.Array) -> Iterator[Words]:
     """The words of a text column, slice by slice; null counts as empty."""
