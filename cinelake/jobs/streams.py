@@ -116,21 +116,15 @@ def channel_daily_views_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def trending_dedupe_stream(spark: SparkSession, root: str, copy_delay: str | None = None) -> DataFrame:
+def trending_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
     """Append each distinct trending capture once; repeated captures are dropped by streaming state.
 
     Rows equal in (video_id, captured_at) are copies of one capture, so
-    those two columns key the deduplication state. By default the state
-    keeps every key, since nothing bounds how late a copy may arrive; a
-    known bound (``copy_delay``, e.g. ``"10 days"``) lets the state expire
-    keys older than that behind a watermark.
+    those two columns key the deduplication state. The state keeps every
+    key, since nothing bounds how late a copy may arrive.
     """
     lake = lake_for(spark, root)
     out = lake.path("silver", "trending_captures")
-    stream = table_stream(spark, root, "video_stats")
-    if copy_delay:
-        stream = stream.withWatermark("captured_at", copy_delay).dropDuplicatesWithinWatermark(["video_id", "captured_at"])
-    else:
-        stream = stream.dropDuplicates(["video_id", "captured_at"])
+    stream = table_stream(spark, root, "video_stats").dropDuplicates(["video_id", "captured_at"])
     run_to_end(append_to_table(stream, out, lake.path("checkpoints", "trending_captures"), "trending_captures"))
     return spark.read.parquet(out)

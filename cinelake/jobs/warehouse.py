@@ -92,8 +92,10 @@ def bronze_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_schema_check(spark: SparkSession, root: str) -> DataFrame:
-    """Required columns per manifest file and whether each is present."""
-    return quality.feed_schema_report(raw_feeds(spark, root))
+    """Required columns per manifest file; one error names every missing one."""
+    report = quality.feed_schema_report(raw_feeds(spark, root))
+    quality.require_feed_columns(report)
+    return report
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -184,11 +186,11 @@ def gold_build(spark: SparkSession, root: str, as_of: _dt.date | str | None = No
 
 
 def gold_integrity_check(spark: SparkSession, root: str, as_of: _dt.date | str | None = None) -> DataFrame:
-    """Build gold and report every integrity check (0 failures each for a correct build)."""
+    """Build gold and report every integrity check; any failure ends the run in one error."""
     lake = lake_for(spark, root)
     silver = run_silver(raw_feeds(spark, root), lake)
     gold = run_gold(silver, lake, resolve_as_of(as_of))
-    return quality.gold_integrity_checks(gold, silver)
+    return quality.require_integrity(quality.gold_integrity_checks(gold, silver))
 
 
 def audit_platform_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.aggregates import best_per_key
+from cinelake.sources.lake import VersionedTable, read_if_exists
 
 KEY = ("source_file", "show_id")
 ATTRS = ("title", "director", "cast", "release_year", "rating", "duration", "listed_in")
@@ -130,8 +131,6 @@ class ListingHistory:
     """
 
     def __init__(self, spark, root: str):
-        from cinelake.sources.lake import VersionedTable
-
         self.spark = spark
         self.root = root.rstrip("/")
         self.current_table = VersionedTable(spark, f"{self.root}/current")
@@ -149,11 +148,10 @@ class ListingHistory:
             return None
         last = self.current_table.last_seq()
         out = current.select(*HISTORY_COLUMNS)
-        try:
-            closed = self.spark.read.parquet(f"{self.root}/closed").where(F.col("seq") <= F.lit(last))
+        closed = read_if_exists(self.spark, f"{self.root}/closed")
+        if closed is not None:
+            closed = closed.where(F.col("seq") <= F.lit(last))
             out = closed.select(*HISTORY_COLUMNS).unionByName(out)
-        except Exception:  # nothing closed yet
-            pass
         return out
 
     def merge(self, snaps: DataFrame) -> DataFrame:

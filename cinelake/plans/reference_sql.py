@@ -104,14 +104,6 @@ SELECT d.theatre_id, s.city, s.average_ticket_price, s.total_seats, s.no_screens
 FROM silver_theatre s JOIN dim_theatre d ON d.theatre_name = s.theatre_name
 """
 
-CATALOG_VIEW = """
-SELECT m.title, m.genre, m.rating, m.duration, f.release_year, p.platform_name, l.city
-FROM fact_streaming f
-JOIN dim_movies m ON m.movie_id = f.movie_id AND m.is_current
-JOIN dim_platform p ON p.platform_id = f.platform_id
-LEFT JOIN dim_location l ON l.title = m.title
-"""
-
 CATALOG_CLEAN = f"""
 SELECT * FROM (
   SELECT title, coalesce(genre, 'Unknown') AS genre, coalesce(rating, 'Unknown') AS rating, duration,
@@ -207,7 +199,6 @@ STEPS = {
     "dim_theatre": DIM_THEATRE,
     "fact_streaming": FACT_STREAMING,
     "fact_theatre": FACT_THEATRE,
-    "catalog_view": CATALOG_VIEW,
     "catalog_clean": CATALOG_CLEAN,
     "theatre_view": THEATRE_VIEW,
     "top_ratings": TOP_RATINGS,
@@ -228,8 +219,6 @@ DEPENDS = {
     "dim_theatre": ["silver_theatre"],
     "fact_streaming": ["dim_movies", "dim_platform"],
     "fact_theatre": ["dim_theatre"],
-    "catalog_view": ["fact_streaming", "dim_location"],
-    "catalog_clean": ["catalog_view"],
     "theatre_view": ["dim_theatre"],
     "top_ratings": ["catalog_clean"],
     "platform_distribution": ["catalog_clean"],
@@ -250,7 +239,6 @@ QUERIES: dict[str, tuple[list[str], str]] = {
     "gold_dim_location": (["dim_location"], "SELECT * FROM dim_location"),
     "gold_dim_theatre": (["dim_theatre"], "SELECT * FROM dim_theatre"),
     "gold_fact_theatre": (["fact_theatre"], "SELECT * FROM fact_theatre"),
-    "catalog_view": (["catalog_view"], "SELECT * FROM catalog_view"),
     "catalog_clean": (["catalog_clean"], "SELECT * FROM catalog_clean"),
     "catalog_filtered": (["catalog_clean"], "SELECT * FROM catalog_clean"),
     "theatre_view": (["theatre_view"], "SELECT * FROM theatre_view"),
@@ -546,11 +534,17 @@ def _with(steps: list[str]) -> list[str]:
     return order
 
 
-def reference_queries() -> dict[str, str]:
-    """One complete DuckDB statement per query, over the raw tables as views."""
+def reference_queries(catalog_view: bool = False) -> dict[str, str]:
+    """One complete DuckDB statement per query, over the raw tables as views.
+
+    With ``catalog_view`` there are also the statements that read the serving
+    view, which must then be registered under that name.
+    """
     out = {}
     for name, (steps, final) in QUERIES.items():
         needed = _with(steps)
+        if "catalog_clean" in needed and not catalog_view:
+            continue
         if needed:
             ctes = ",\n".join(f"{s} AS ({STEPS[s]})" for s in needed)
             out[name] = f"WITH {ctes}\n{final}"

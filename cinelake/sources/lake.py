@@ -13,6 +13,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,16 @@ def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     writer.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is no such path; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def parquet_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a layer's table by name."""
     return spark.read.parquet(posixpath.join(root, name))
@@ -131,10 +142,7 @@ class VersionedTable:
         return f"{self.root}/data/seq={seq}"
 
     def log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception:  # no commit yet
-            return None
+        return read_if_exists(self.spark, self.log_path)
 
     def last_seq(self) -> int | None:
         log = self.log()

@@ -38,8 +38,8 @@ CATALOG_FILE_COLUMN = "source_file"
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of a raw table under a root folder."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    """Location of a raw table under a root folder: ``<name>.parquet`` and files landed later as ``<name>-*.parquet``."""
+    return f"{root.rstrip('/')}/{name}{{,-*}}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cinelake.operators.aggregates import best_per_key
-from cinelake.sources.lake import VersionedTable
+from cinelake.sources.lake import VersionedTable, read_if_exists
 
 
 def read_stream(
@@ -44,13 +44,12 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
     A table stored as a folder ``<name>.parquet/`` is streamed as that
     folder; a table stored as a single file is streamed with every later
-    file landed beside it as ``<name>*.parquet``.
+    file landed beside it as ``<name>-*.parquet``.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
-    files = spark.read.parquet(path).inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if single_file:
-        return read_stream(spark, root, f"{name}*.parquet", max_files_per_trigger=max_files_per_trigger)
+    first = spark.read.parquet(path).select("_metadata.file_path").first()
+    if first is None or first[0].endswith(f"/{name}.parquet"):
+        return read_stream(spark, root, f"{name}{{,-*}}.parquet", max_files_per_trigger=max_files_per_trigger)
     return read_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -98,10 +97,7 @@ class UpsertSink:
         newest.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
 
     def _changes(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/changes")
-        except Exception:  # no batch written yet
-            return None
+        return read_if_exists(self.spark, f"{self.root}/changes")
 
     def _base_upto(self) -> tuple[DataFrame | None, int | None]:
         log = self.base.log()
