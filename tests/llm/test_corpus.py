@@ -90,8 +90,8 @@ def test_near_duplicates_match_brute_force(docs, no_docs, corpus):
 
 
 def test_repeated_lines_go_once(spark, no_docs):
-    base = "the quick brown fox jumps over the lazy dog and runs far away into the deep dark wood " * 6
-    rows = [(1, f"alone\n{base}\n"), (2, f"{base.upper()}\nmine"), (3, f"{base}x"), (4, None), (5, "\n\n"), (6, "mine\nmine")]
+    base = prose(random.Random(6), 400)
+    rows = [(1, f"alone\n{base}\n"), (2, f"{base.upper()}\nmine"), (3, f"{base} more"), (4, None), (5, "\n\n"), (6, "mine\nmine")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     removed = line_dedup.repeated_lines(docs)
     assert {r[:2] for r in removed.collect()} == {(2, 0), (3, 0), (6, 0), (6, 1)}
