@@ -43,8 +43,10 @@ def silver_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def gold_tables(spark: SparkSession, root: str, as_of: _dt.date | str | None = None) -> dict[str, DataFrame]:
-    """The six gold tables as lazy plans over the raw feeds."""
-    return gold_plan.build_gold(silver_tables(spark, root), resolve_as_of(as_of))
+    """The six gold tables as lazy plans over the raw feeds, for reports: streaming facts carry no ids."""
+    silver = silver_tables(spark, root)
+    gold = gold_plan.build_gold(silver, resolve_as_of(as_of))
+    return {**gold, "fact_streaming": gold_plan.streaming_rows(silver["ott"])}
 
 
 def clean_catalog_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -2,16 +2,15 @@
 
 Surrogate keys are content hashes of each dimension's natural key
 (:func:`cinelake.functions.surrogate_key`). A fact therefore computes the key
-of its dimension row directly from its own natural key: the fact build is a
-map-only pass over silver with no lookup join, and it agrees with the
-dimension on any partitioning and on every rerun.
+of its dimension row directly from its own natural key: facts need no lookup
+join, and they agree with the dimensions on any partitioning and on every rerun.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.scalars import quote, surrogate_key, surrogate_key_sql
@@ -56,6 +55,11 @@ DIM_THEATRE_COLUMNS = (
 FACT_STREAMING_COLUMNS = ("movie_id", "platform_id", "release_year", "fact_id")
 FACT_THEATRE_COLUMNS = ("theatre_id", "city", "average_ticket_price", "total_seats", "no_screens", "type")
 
+# Ids are dealt in this many ranges, so that no task orders all rows.
+ID_RANGES = 4096
+# Most equal rows that one task writes out at a time.
+PIECE = 65_536
+
 GOLD_TABLES = ("dim_platform", "dim_movies", "dim_location", "dim_theatre", "fact_streaming", "fact_theatre")
 
 
@@ -149,20 +153,38 @@ def dim_theatre(theatre: DataFrame, as_of: _dt.date | str | None) -> DataFrame:
     )
 
 
-def fact_streaming(ott: DataFrame) -> DataFrame:
-    """One row per silver ott row with movie and platform keys, its year and a fact id.
-
-    The fact id is unique per row and, for the same silver files, the same
-    on every run; it is computed in the scan stage, before any shuffle.
-    """
+def streaming_rows(ott: DataFrame) -> DataFrame:
+    """One row per silver ott row with movie and platform keys and its year, in one pass."""
     return ott.selectExpr(
         f"{surrogate_key_sql('title', namespace='movie')} AS movie_id",
         f"CASE WHEN platform IS NOT NULL THEN {surrogate_key_sql('platform', namespace='platform')} END AS platform_id",
         "release_year",
-        "monotonically_increasing_id() AS fact_id",
     )
 
 
+def numbered_rows(df: DataFrame, id_col: str) -> DataFrame:
+    """Add a unique id to every row; the same rows get the same ids however they are split.
+
+    Equal rows are counted first. Each distinct row falls into one of
+    ``ID_RANGES`` ranges by its hash and takes as many ids there as it has
+    copies, in sorted order. Copies are written out in pieces, so a row with
+    very many of them is spread over tasks.
+    """
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counted.withColumn("_range", F.pmod(F.xxhash64(*cols), F.lit(ID_RANGES)))
+    before = Window.partitionBy("_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.shiftleft("_range", 50) + F.coalesce(F.sum("_n").over(before), F.lit(0))
+    pieces = ranged.withColumn("_first", first).withColumn("_piece", F.expr(f"explode(sequence(0L, (_n - 1) div {PIECE}))"))
+    ids = f"explode(sequence(_first + _piece * {PIECE}, _first + least((_piece + 1) * {PIECE}, _n) - 1))"
+    return pieces.repartition("_first", "_piece").select(*cols, F.expr(ids).alias(id_col))
+
+
+def fact_streaming(ott: DataFrame) -> DataFrame:
+    """One row per silver ott row with movie and platform keys, its year and a repeatable fact id."""
+    return numbered_rows(streaming_rows(ott), "fact_id")
+
+
 def fact_theatre(theatre: DataFrame) -> DataFrame:
     """One row per silver theatre record; city and type come from the record itself."""
     return theatre.selectExpr(

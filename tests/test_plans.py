@@ -41,11 +41,23 @@ def test_keys_and_dimensions_ignore_partitioning(spark, sf001):
     assert orphans == 0
 
 
+def test_fact_ids_ignore_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(gold_plan, "PIECE", 3)
+    rows = [("The Long Tide", "Netflix", 2001)] * 8 + [("The Long Tide", None, None)] * 2 + [("Ash", "Disney", 1999)]
+    ott = spark.createDataFrame(rows, "title string, platform string, release_year int")
+    one, many = (sorted(map(str, gold_plan.fact_streaming(ott.repartition(n)).collect())) for n in (1, 5))
+    assert one == many and len(set(one)) == len(rows)
+    ids = gold_plan.fact_streaming(ott).select("fact_id").distinct()
+    assert ids.count() == len(rows)
+    assert gold_plan.fact_streaming(ott.limit(0)).count() == 0
+
+
 def test_fact_build_has_no_join(spark, sf001):
-    fact = gold_plan.fact_streaming(silver_tables(spark, sf001)["ott"])
-    text = plan_text(fact)
-    assert "Join" not in text
-    assert "Exchange" not in text
+    ott = silver_tables(spark, sf001)["ott"]
+    assert "Join" not in plan_text(gold_plan.fact_streaming(ott))
+    keys = plan_text(gold_plan.streaming_rows(ott))  # only numbering the rows shuffles
+    assert "Join" not in keys
+    assert "Exchange" not in keys
 
 
 def _jobs():
