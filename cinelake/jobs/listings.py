@@ -14,11 +14,11 @@ from cinelake.sources.raw import read_table
 
 def listing_store(spark: SparkSession, root: str) -> listings.ListingHistory:
     """The stored listing history kept for one raw folder."""
-    return listings.ListingHistory(spark, lake_for(spark, root).path("history", "listing_versions"))
+    return listings.ListingHistory(spark, lake_for(spark, root).path("history", "listings"))
 
 
 def scd2_listing_history(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every weekly extract not merged yet into the stored history; return all versions."""
+    """Merge new weekly extracts, and late rows of merged ones, into the stored history; return all versions."""
     snaps = listings.snapshots(read_table(spark, root, "title_feed"))
     return listing_store(spark, root).merge(snaps)
 

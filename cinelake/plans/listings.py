@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.aggregates import best_per_key
-from cinelake.sources.lake import VersionedTable, read_if_exists
+from cinelake.sources.lake import VersionedTable
 
 KEY = ("source_file", "show_id")
 ATTRS = ("title", "director", "cast", "release_year", "rating", "duration", "listed_in")
@@ -27,8 +27,16 @@ class ExtractOrderError(ValueError):
 
 
 def snapshots(title_feed: DataFrame) -> DataFrame:
-    """One row per key and extract date: the row that arrived last (ties are exact copies)."""
-    return best_per_key(title_feed, [*KEY, "extract_date"], ["ingested_at"], list(ATTRS), largest=True)
+    """One row per key and extract date: the row that arrived last, or of several the largest by attributes."""
+    return best_per_key(title_feed, [*KEY, "extract_date"], ["ingested_at"], ["ingested_at", *ATTRS], largest=True)
+
+
+def later_arrivals(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """Offered snapshots that are new, or that arrived after the known one of their key and extract."""
+    new, old = offered.alias("new"), known.alias("old")
+    same = reduce(lambda x, y: x & y, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (*KEY, "extract_date")])
+    rank = [F.struct(*[F.col(f"{side}.{c}").alias(c) for c in ("ingested_at", *ATTRS)]) for side in ("new", "old")]
+    return new.join(old, same & (rank[0] <= rank[1]), "left_anti")
 
 
 def attrs_differ(a: str, b: str, attrs=ATTRS) -> Column:
@@ -118,59 +126,54 @@ def change_log(snaps: DataFrame) -> DataFrame:
 
 
 class ListingHistory:
-    """The listing history on storage; merges extracts strictly in date order.
-
-    Closed versions never change once written, so each merge appends the
-    versions it closes to ``closed/seq=<n>`` and rewrites only the open
-    versions (one per key) as a new version of ``current``, whose commit log
-    records the merged extract dates. A merge therefore costs the open set
-    plus the new extracts, not the whole history. Rerunning an already
-    merged extract changes nothing; offering an extract older than the last
-    merged one is an error. Closed folders of an unfinished merge are
-    ignored until its commit, and a retry overwrites them.
+    """The listing history on storage; extracts are merged in date order.
+
+    Each commit stores one snapshot per key and extract in
+    ``snapshots/seq=<n>`` and the versions they give as the next version of
+    the history table, whose commit log records the merged extract dates.
+    Rows that arrive late for a merged extract replace or complete its
+    snapshots, so a history merged in parts equals one built at once. Offering
+    rows already merged changes nothing and writes nothing; an extract never
+    merged and older than the last merged one is an error. What an unfinished
+    merge leaves is ignored, and a retry overwrites it.
     """
 
     def __init__(self, spark, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.current_table = VersionedTable(spark, f"{self.root}/current")
+        self.table = VersionedTable(spark, f"{self.root}/versions")
 
     def merged_dates(self) -> list:
-        log = self.current_table.log()
+        log = self.table.log()
         if log is None:
             return []
-        return sorted(r["extract_date"] for r in log.select("extract_date").distinct().collect())
+        dates = log.select("extract_date").where("extract_date IS NOT NULL").distinct()
+        return sorted(r["extract_date"] for r in dates.collect())
 
     def history(self) -> DataFrame | None:
-        """Every version: committed closed versions and the open ones."""
-        current = self.current_table.current()
-        if current is None:
-            return None
-        last = self.current_table.last_seq()
-        out = current.select(*HISTORY_COLUMNS)
-        closed = read_if_exists(self.spark, f"{self.root}/closed")
-        if closed is not None:
-            closed = closed.where(F.col("seq") <= F.lit(last))
-            out = closed.select(*HISTORY_COLUMNS).unionByName(out)
-        return out
+        """Every committed version."""
+        return self.table.current()
+
+    def _snapshots_path(self, seq: int) -> str:
+        return f"{self.root}/snapshots/seq={seq}"
 
     def merge(self, snaps: DataFrame) -> DataFrame:
-        """Merge every extract in ``snaps`` not merged yet; returns the whole history."""
+        """Merge snapshots of new extracts and late rows of merged ones; returns the whole history."""
         done = self.merged_dates()
-        offered = sorted(r["extract_date"] for r in snaps.select("extract_date").distinct().collect())
+        offered = sorted(r["extract_date"] for r in snaps.select("extract_date").distinct().collect() if r["extract_date"])
         new = [d for d in offered if d not in set(done)]
         if done and new and new[0] < done[-1]:
             raise ExtractOrderError(f"extract {new[0]} is older than the last merged extract {done[-1]}")
-        if not new:
-            history = self.history()
-            if history is None:
-                raise ValueError("no extracts to merge and no history yet")
-            return history
-        merged = merge_snapshots(self.current_table.current(), snaps.where(F.col("extract_date").isin(new)))
-        seq = self.current_table.next_seq()
-        merged.where(~F.col("is_current")).select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.root}/closed/seq={seq}"
-        )
-        log_rows = self.spark.createDataFrame([(d,) for d in new], "extract_date date")
-        self.current_table.commit(merged.where(F.col("is_current")).select(*HISTORY_COLUMNS), log_rows)
-        return self.history()
+        last = self.table.last_seq()
+        if last is None and not new:
+            raise ValueError("no extracts to merge and no history yet")
+        merged = snaps.where("extract_date IS NOT NULL")
+        if last is not None:
+            known = self.spark.read.parquet(self._snapshots_path(last))
+            if not new and later_arrivals(merged, known).isEmpty():
+                return self.history()
+            merged = snapshots(known.unionByName(merged))
+        path = self._snapshots_path(self.table.next_seq())
+        merged.write.mode("overwrite").parquet(path)
+        log_rows = self.spark.createDataFrame([(d,) for d in new or [None]], "extract_date date")
+        return self.table.commit(history_from_snapshots(self.spark.read.parquet(path)), log_rows)

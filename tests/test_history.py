@@ -70,6 +70,19 @@ def test_store_reruns_and_rejects_older_extracts(spark, three_extracts):
         store.merge(older)
 
 
+def test_late_rows_join_their_extract(spark, three_extracts):
+    store = listings.ListingHistory(spark, tempfile.mkdtemp(prefix="cinelake-hist-"))
+    early = three_extracts.where("show_id <> 'c' AND NOT (show_id = 'a' AND rating = 'R')")
+    store.merge(listings.snapshots(early))
+    whole = listings.snapshots(three_extracts)
+    assert versions(store.merge(whole)) == versions(listings.history_from_snapshots(whole))
+    commits = store.table.last_seq()
+    store.merge(whole)
+    store.merge(listings.snapshots(early))  # older arrivals never replace later ones
+    assert store.table.last_seq() == commits
+    assert versions(store.history()) == versions(listings.history_from_snapshots(whole))
+
+
 def test_change_log_and_as_of(three_extracts):
     snaps = listings.snapshots(three_extracts)
     log = sorted(tuple(r) for r in listings.change_log(snaps).collect())
