@@ -100,6 +100,13 @@ def test_repeated_lines_go_once(spark, no_docs):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
+def test_long_lines_with_the_same_common_words_stay(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"the {w} of and" for w in prose(rng, 300).split())) for i in range(6)]
+    docs = spark.createDataFrame([*rows, (6, rows[2][1] + " end")], "doc_id long, text string")
+    assert [r[:3] for r in line_dedup.repeated_lines(docs).collect()] == [(6, 0, 2)]
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://a.NET/x", "https://w.example.net/en/1?q", "http://example.com/de/", "ftp://x.org/fr/#a", "http://net", None, "plain", "http://a.net/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
