@@ -107,6 +107,35 @@ def test_long_lines_with_the_same_common_words_stay(spark):
     assert [r[:3] for r in line_dedup.repeated_lines(docs).collect()] == [(6, 0, 2)]
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_equal_lines_of_every_length_are_found(spark):
+    rng = random.Random(9)
+    lines = []
+    for n in [*range(7, 32), 50, 75, 100] * 2:
+        first = ["the" if rng.random() < 0.3 else w for w in prose(rng, n).split()]
+        for edits in (n // 10, n // 10 + 1):
+            words = list(first)
+            for at in rng.sample(range(n), edits):
+                words[at] = rng.choice([f"new{at}", f"{words[at]} new{at}", ""])
+            lines += [first, " ".join(words).split()]
+    want = set()
+    for i, line in enumerate(lines):
+        # Lines made from the same first one stand together; others have nothing in common.
+        group = range(i - i % 4, i)
+        if any(word_edits(line, lines[j]) <= max(len(line), len(lines[j])) // 10 for j in group):
+            want.add(i)
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == want
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://a.NET/x", "https://w.example.net/en/1?q", "http://example.com/de/", "ftp://x.org/fr/#a", "http://net", None, "plain", "http://a.net/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
