@@ -136,6 +136,13 @@ def test_near_equal_lines_of_every_length_are_found(spark):
     assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == want
 
 
+def test_very_long_lines_may_differ_in_a_tenth(spark):
+    words = prose(random.Random(10), 10_000).split()
+    changed = [f"new{i}" if i % 60 == 0 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()] == [2]
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://a.NET/x", "https://w.example.net/en/1?q", "http://example.com/de/", "ftp://x.org/fr/#a", "http://net", None, "plain", "http://a.net/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
