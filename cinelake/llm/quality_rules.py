@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs carry a guarantee on good texts lost.
 
-Each rule rejects a text when a ratio (symbols per word, repeated lines per
-line, and so on) exceeds a cutoff. Labelled texts decide the cutoffs: within
-each stratum, a cutoff is allowed only if an exact binomial test shows that it
-rejects fewer than ``max_false`` of the good texts. The tests share the error
-``confidence_error`` by Bonferroni, over all strata, rules and cutoffs tried,
-so all guarantees hold together. A stratum with too few labels to prove
-anything gets no cutoff and loses no text.
+A text is rejected when one of its ratios (symbols per word, repeated lines
+per line, and so on) exceeds its cutoff. All cutoffs of a stratum are set
+together, by one of the steps in ``STEPS``, and labelled texts decide how
+strict that may be: steps are tested from lax to strict, and one is allowed
+only if an exact binomial test shows that it rejects fewer than ``max_false``
+of the good texts. The order is fixed and the first failure ends it, so the
+number of steps costs no certainty; the error ``confidence_error`` is shared by
+the strata only, and all guarantees hold together. A stratum with too few
+labels to prove anything gets no cutoff and loses no text.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ RATIOS = {
     "repeated_word_share": "n_repeat_words / nullif(n_words, 0)",
     "chars_per_word": "word_chars / nullif(n_words, 0)",
 }
-# Cutoffs tried for every ratio: from 1/64 up, each 1.5 times the one before.
-CUTOFFS = tuple(round(1.5**k / 64, 6) for k in range(18))
+# Customary limits of these ratios, and the multiples of them tried as cutoffs, from lax to strict.
+LIMITS = {"symbols_per_word": 0.1, "repeated_line_share": 0.3, "repeated_word_share": 0.2, "chars_per_word": 10.0}
+STEPS = tuple(1.5**k for k in range(6, -6, -1))
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -103,48 +106,40 @@ def binomial_tail(k: str, n: str, p: float) -> F.Column:
     )
 
 
-def safe_cutoffs(
-    measured: DataFrame, labels: DataFrame, id_col: str, stratum: str, max_false: float, confidence_error: float
-) -> DataFrame:
-    """Per stratum and ratio, the allowed cutoff that rejects most bad texts and fewest good ones.
+def steps_exceeded() -> F.Column:
+    """How many of the steps reject a measured text: the last ones, as each is stricter than the one before."""
+    exceeded = (" OR ".join(f"coalesce({ratio}, 0) > {LIMITS[name] * step!r}D" for name, ratio in RATIOS.items()) for step in STEPS)
+    return F.expr(" + ".join(f"int({any_ratio})" for any_ratio in exceeded))
+
+
+def safe_steps(measured: DataFrame, labels: DataFrame, id_col: str, max_false: float, confidence_error: float) -> DataFrame:
+    """Per stratum, the allowed step that rejects most bad texts and fewest good ones.
 
-    ``labels`` has ``id_col`` and ``good`` (1, 0; null rows are ignored).
-    ``max_false`` bounds the share of good texts that all rules of a stratum
-    reject together; each rule gets an equal part of it. Returns columns
-    ``stratum``, ``ratio``, ``cutoff``.
+    ``measured`` has ``id_col``, ``stratum`` and ``exceeded``, the number of
+    steps that reject the text. ``labels`` has ``id_col`` and ``good`` (1, 0;
+    null rows are ignored). Returns ``stratum`` and ``least``: texts that
+    exceed so many steps or more are rejected.
     """
-    part = max_false / len(RATIOS)
-    above = {
-        name: sum(F.when(F.expr(f"coalesce({ratio}, 0)") > c, 1).otherwise(0) for c in CUTOFFS)
-        for name, ratio in RATIOS.items()
-    }
-    rows = measured.join(labels.where("good is not null"), id_col).select(
-        F.col(stratum).alias("stratum"),
-        "good",
-        F.explode(F.array(*(F.struct(F.lit(k).alias("ratio"), v.alias("level")) for k, v in above.items()))).alias("at"),
-    )
-    counts = rows.groupBy("stratum", "at.ratio", "at.level").agg(
+    rows = measured.join(labels.where("good is not null"), id_col)
+    counts = rows.groupBy("stratum", "exceeded").agg(
         F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("bad")
     )
-    # A row for every cutoff: the texts at its level or above exceed it.
-    grid = F.array(*(F.struct(F.lit(i + 1).alias("level"), F.lit(c).alias("cutoff")) for i, c in enumerate(CUTOFFS)))
-    each = counts.groupBy("stratum", "ratio").agg(
-        F.sum("good").alias("n_good"), F.collect_list(F.struct("level", "good", "bad")).alias("levels")
+    each = counts.groupBy("stratum").agg(
+        F.sum("good").alias("n_good"), F.collect_list(F.struct("exceeded", "good", "bad")).alias("levels")
     )
-    tried = each.select("stratum", "ratio", "n_good", "levels", F.inline(grid)).select(
-        "stratum",
-        "ratio",
-        "cutoff",
-        "n_good",
-        F.expr("aggregate(levels, 0L, (n, x) -> n + if(x.level >= level, x.good, 0L))").alias("lost"),
-        F.expr("aggregate(levels, 0L, (n, x) -> n + if(x.level >= level, x.bad, 0L))").alias("caught"),
+    strata = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
+    tried = each.withColumn("strata", strata).withColumn("least", F.explode(F.sequence(F.lit(1), F.lit(len(STEPS)))))
+    tried = tried.withColumns(
+        {
+            "lost": F.expr("aggregate(levels, 0L, (n, x) -> n + if(x.exceeded >= least, x.good, 0L))"),
+            "caught": F.expr("aggregate(levels, 0L, (n, x) -> n + if(x.exceeded >= least, x.bad, 0L))"),
+        }
     )
-    tests = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
-    within = tried.withColumn("tests", tests).where(F.col("lost") <= part * F.col("n_good"))
-    proven = within.where(binomial_tail("lost", "n_good", part) <= confidence_error / F.col("tests"))
-    useful = proven.where("caught > 0")
-    worth = F.struct((F.col("caught") - 10 * F.col("lost")).alias("gain"), "cutoff")
-    return useful.groupBy("stratum", "ratio").agg(F.max(worth)["cutoff"].alias("cutoff"))
+    # Stricter steps lose no fewer good texts, so every step after a failed one fails too.
+    within = tried.where(F.col("lost") <= max_false * F.col("n_good"))
+    proven = within.where(binomial_tail("lost", "n_good", max_false) <= confidence_error / F.col("strata"))
+    worth = F.struct((F.col("caught") - 10 * F.col("lost")).alias("gain"), "least")
+    return proven.where("caught > 0").groupBy("stratum").agg(F.max(worth)["least"].alias("least"))
 
 
 def judge_quality(
@@ -160,34 +155,28 @@ def judge_quality(
 
     A text fails outright (``base_failed``) with fewer than ten words or with
     more than a fifth of its words in repeated windows. The others are
-    rejected when a ratio exceeds the cutoff proven for their stratum. Texts
+    rejected when a ratio exceeds its cutoff at the step proven for their stratum. Texts
     of a null stratum form a stratum of their own. Every input row is
     returned, repeated rows too.
     """
     base = docs.select(
         F.col(id_col).alias(id_col), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"), F.col(text_col).alias("text")
     )
-    measured = staged(text_measures(base).drop("text"), "text_measures")
-    cutoffs = safe_cutoffs(measured, labels, id_col, "stratum", max_false, confidence_error)
-    by_stratum = cutoffs.groupBy("stratum").pivot("ratio", list(RATIOS)).agg(F.first("cutoff"))
-    exceeded = [F.coalesce(F.expr(f"{ratio} > {name}"), F.lit(False)) for name, ratio in RATIOS.items()]
-    rejected = exceeded[0]
-    for more in exceeded[1:]:
-        rejected = rejected | more
     failed = (F.col("n_words") < FEW_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    return (
-        measured.join(by_stratum, "stratum", "left")
-        .withColumn("base_failed", failed)
-        .select(
-            id_col,
-            "n_words",
-            "word_chars",
-            "n_symbols",
-            "n_dup_lines",
-            "n_repeat_words",
-            "base_failed",
-            (~failed & ~rejected).alias("kept"),
-        )
+    judged = text_measures(base).drop("text").withColumn("base_failed", failed)
+    # Texts that fail outright are no loss of the cutoffs.
+    measured = staged(judged.withColumn("exceeded", F.when(failed, 0).otherwise(steps_exceeded())), "text_measures")
+    steps = safe_steps(measured, labels, id_col, max_false, confidence_error)
+    rejected = F.coalesce(F.col("exceeded") >= F.col("least"), F.lit(False))
+    return measured.join(steps, "stratum", "left").select(
+        id_col,
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        (~F.col("base_failed") & ~rejected).alias("kept"),
     )
 
 

@@ -171,6 +171,19 @@ def test_text_measures_and_binomial_bounds(spark, docs, corpus):
     assert [r[0] for r in tail.collect()] == pytest.approx([0.95**100, 0.2578386], rel=1e-5)
 
 
+def test_bad_texts_are_rejected_where_labels_prove_the_cutoffs(spark):
+    rng = random.Random(11)
+    rows = []
+    for lang, n_good in (("en", 1000), ("de", 100)):
+        rows += [(lang, prose(rng, 20), 1) for _ in range(n_good)]
+        # Symbols strewn into texts, made up for the test.
+        rows += [(lang, prose(rng, 20).replace(" w", " #*w"), 0) for _ in range(40)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string, good int")
+    judged = quality_rules.judge_quality(table.drop("good"), table.select("doc_id", "good")).select("doc_id", "kept")
+    kept = judged.join(table, "doc_id").where("kept").groupBy("lang", "good").count().collect()
+    assert {tuple(r) for r in kept} == {("en", 1, 1000), ("de", 1, 100), ("de", 0, 40)}
+
+
 def test_mixture_meets_its_targets(docs, no_docs):
     rows = mixing.mixture_report(docs, block_words=64, shards=3).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert len(rows) == docs.count()
