@@ -2,9 +2,10 @@
 
 1. Every text becomes the set of its five-word shingles and a signature of
    ``POSITIONS`` 16-bit minimum hashes. Texts with equal sets go on as one.
-2. Two sets of the wanted similarity differ in at most ``ERRORS`` positions
-   (beyond that with a chance under one in 100,000). Cut into ``CHUNKS``
-   chunks, such signatures differ in at most one position of some chunk.
+2. Two sets of the wanted similarity differ in a limited number of positions,
+   given in ``ERRORS`` (beyond that with a chance under one in 100,000). Cut
+   into half as many chunks, such signatures differ in at most one position of
+   some chunk.
    Each chunk is therefore indexed once for each position left out, and all
    pairs within the distance share a key.
 3. Signatures that share a key are compared in blocks of bounded size. Only
@@ -28,8 +29,8 @@ from cinelake.llm.words import Words, hashed_words, mix
 
 SHINGLE = 5
 POSITIONS = 48
-ERRORS = 19
-CHUNKS = (ERRORS + 1) // 2
+# Positions that may differ from so many percent of similarity on.
+ERRORS = {85: 19, 80: 23}
 # Rows compared with one another in one block, and shingles held by one.
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
@@ -38,7 +39,6 @@ _random = np.random.default_rng(7)
 _ODD = _random.integers(0, 1 << 31, POSITIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _FLIP = _random.integers(0, 1 << 32, POSITIONS, dtype=np.uint32)
 _WEIGHT = _random.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
-_EDGES = np.linspace(0, POSITIONS, CHUNKS + 1).round().astype(int)
 
 
 def shingle_sets(words: Words) -> Iterator[np.ndarray]:
@@ -73,12 +73,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (mix(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype("<u2")
 
 
-def index_keys(signatures: np.ndarray) -> np.ndarray:
+def index_keys(signatures: np.ndarray, errors: int) -> np.ndarray:
     """A row's keys: for each chunk and each position left out of it, the rest of the chunk."""
     n = len(signatures)
+    edges = np.linspace(0, POSITIONS, (errors + 1) // 2 + 1).round().astype(int)
     values = mix(signatures.astype(np.uint64) + (np.arange(POSITIONS, dtype=np.uint64) << np.uint64(16)))
     keys = np.empty((n, POSITIONS), np.uint64)
-    for start, end in zip(_EDGES[:-1], _EDGES[1:], strict=True):
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
         keys[:, start:end] = values[:, start:end].sum(1, dtype=np.uint64)[:, None] - values[:, start:end]
     return mix(keys + np.arange(POSITIONS, dtype=np.uint64)).astype(np.int64)
 
@@ -105,11 +106,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        signs = np.frombuffer(b"".join(batch["signature"].to_pylist()), "<u2").reshape(-1, POSITIONS)
-        ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), POSITIONS)
-        yield pa.RecordBatch.from_arrays([pa.array(index_keys(signs).ravel()), pa.array(ids)], names=["key", "doc_id"])
+def _keys(errors: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signs = np.frombuffer(b"".join(batch["signature"].to_pylist()), "<u2").reshape(-1, POSITIONS)
+            ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), POSITIONS)
+            yield pa.RecordBatch.from_arrays([pa.array(index_keys(signs, errors).ravel()), pa.array(ids)], names=["key", "doc_id"])
+
+    return keys
 
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -165,27 +169,31 @@ def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Ite
 CELL = ["key", "low", "high"]
 
 
-def _close_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _close_signatures(errors: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links between rows of a cell whose signatures differ in few positions."""
-    for rows in _runs(batches, CELL):
-        ids = rows["doc_id"].to_numpy()
-        signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(-1, POSITIONS)
-        starts = _starts(rows, CELL)
-        sizes = np.diff(starts)
-        # Cells whose rows are all close to their first row need no further look.
-        first = np.repeat(starts[:-1], sizes)
-        close = (signs != signs[first]).sum(1) <= ERRORS
-        left, right = [ids[first[close]]], [ids[close]]
-        for cell in np.flatnonzero(~np.logical_and.reduceat(close, starts[:-1]) & (sizes > 2)):
-            own, own_ids = signs[starts[cell] : starts[cell + 1]], ids[starts[cell] : starts[cell + 1]]
-            pairs = list(spanning_links(len(own), lambda i, others, own=own: (own[others] != own[i]).sum(1) <= ERRORS))
-            if pairs:
-                a, b = np.array(pairs).T
-                left.append(own_ids[a])
-                right.append(own_ids[b])
-        a, b = np.concatenate(left), np.concatenate(right)
-        links = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
+
+    def close_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches, CELL):
+            ids = rows["doc_id"].to_numpy()
+            signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(-1, POSITIONS)
+            starts = _starts(rows, CELL)
+            sizes = np.diff(starts)
+            # Cells whose rows are all close to their first row need no further look.
+            first = np.repeat(starts[:-1], sizes)
+            close = (signs != signs[first]).sum(1) <= errors
+            left, right = [ids[first[close]]], [ids[close]]
+            for cell in np.flatnonzero(~np.logical_and.reduceat(close, starts[:-1]) & (sizes > 2)):
+                own, own_ids = signs[starts[cell] : starts[cell + 1]], ids[starts[cell] : starts[cell + 1]]
+                pairs = list(spanning_links(len(own), lambda i, others, own=own: (own[others] != own[i]).sum(1) <= errors))
+                if pairs:
+                    a, b = np.array(pairs).T
+                    left.append(own_ids[a])
+                    right.append(own_ids[b])
+            a, b = np.concatenate(left), np.concatenate(right)
+            links = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
+
+    return close_signatures
 
 
 GROUP = ["component", "low", "high"]
@@ -249,11 +257,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     ``kept`` (whether that is the row's own). Texts that are null, empty or
     without words have no shingles and stay alone; so do rows without id,
     whose ``component_id`` is null and which are kept. Rows that repeat an id
-    are linked through any of their texts. ``percent`` may not be under 85: the
+    are linked through any of their texts. ``percent`` may not be under 80: the
     index finds all pairs from there on.
     """
-    if percent < 85:
-        raise ValueError("the signature index covers similarities of 85 percent and more")
+    if percent < min(ERRORS):
+        raise ValueError(f"the signature index covers similarities of {min(ERRORS)} percent and more")
+    errors = ERRORS[max(least for least in ERRORS if least <= percent)]
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = staged(
         texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_1 long, set_2 long, signature binary"), "sketches"
@@ -265,11 +274,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         ),
         "distinct_sets",
     )
-    keys = sets.select("doc_id", "signature").mapInArrow(_keys, "key long, doc_id long")
+    keys = sets.select("doc_id", "signature").mapInArrow(_keys(errors), "key long, doc_id long")
     shared = keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
     cells = _cells(shared, F.col("n") / BLOCK_ROWS).select("doc_id", *CELL)
     compared = cells.join(sets.select("doc_id", "signature"), "doc_id").repartition(*CELL).sortWithinPartitions(*CELL)
-    candidates = connected_components(compared.mapInArrow(_close_signatures, "a long, b long"))
+    candidates = connected_components(compared.mapInArrow(_close_signatures(errors), "a long, b long"))
 
     members = candidates.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     weights = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))

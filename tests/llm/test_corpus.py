@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cinelake.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, quality_knn, quality_rules, toxicity
 from cinelake.llm import token_counts, url_rules
 from cinelake.llm.components import connected_components
@@ -89,6 +90,20 @@ def test_near_duplicates_match_brute_force(docs, no_docs, corpus):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_prepared_corpus_has_no_texts_alike_in_80_percent(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(20):
+        words = [f"d{i}w{k}" for k in rng.sample(range(5000), 200)]
+        # Four changed words leave 176 of 216 shingles shared, 81%; five leave 171 of 221, 77%.
+        for copy, changes in enumerate((0, 4, 5)):
+            changed = [f"c{copy}" if k % 30 == 20 and k < 30 * changes else w for k, w in enumerate(words)]
+            rows.append((3 * i + copy, " ".join(changed)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert kept == {i for i in range(60) if i % 3 != 1}
+
+
 def test_repeated_lines_go_once(spark, no_docs):
     base = prose(random.Random(6), 400)
     rows = [(1, f"alone\n{base}\n"), (2, f"{base.upper()}\nmine"), (3, f"{base} more"), (4, None), (5, "\n\n"), (6, "mine\nmine")]
