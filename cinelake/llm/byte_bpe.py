@@ -25,7 +25,7 @@ from cinelake.llm.storage import table
 
 # The split pattern's letters, numbers and white space: for any text, and spelled
 # out for texts within Latin-1, where the standard matcher is faster.
-SPLIT_PATTERN = r""" ?[{L}]+|'(?:[stmd]|re|ve|ll)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"""
 ANY = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\p{White_Space}"}
 LATIN = {
     "L": r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff",
