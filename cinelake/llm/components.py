@@ -15,7 +15,8 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     Rounds of star contraction link each node's neighbours to the smallest of
     them, until every component is a star around its smallest node; long
     chains take a number of rounds that grows with their logarithm. Each round
-    is written to shared storage. Null nodes and self-links are ignored.
+    is written to shared storage, and its joins are merged, so that no round
+    passes links through the driver. Null nodes and self-links are ignored.
     """
     ends = links.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u <> v")
     links = staged(_once(ends), "links")
@@ -44,12 +45,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
+    return both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     links = _once(links)
     least = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = links.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
+    moved = links.join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
     return _once(moved.unionByName(least.select("u", F.col("m").alias("v"))))

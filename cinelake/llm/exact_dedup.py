@@ -84,9 +84,9 @@ def exact_duplicates(batch: DataFrame, index: DigestIndex, id_col: str = "doc_id
     Returns ``id_col``, ``keep_id``, ``group_size`` (rows of the batch that
     brought the text), ``kept`` and ``text_sha256``. With an index that
     already holds a text, its ``keep_id`` is the earlier row, so no row of the
-    batch is kept. Null texts count as empty texts; a null id is never kept
-    when another row has the same text. Rows that repeat an id are each
-    reported.
+    batch is kept. Null texts count as empty texts. A row without an id is not
+    kept when a row with one has the same text; rows that only their missing
+    or repeated ids could tell apart are kept or dropped together.
     """
     texts = batch.select(F.col(id_col).alias("id"), digest_column(text_col).alias("digest"))
     index.add_digests(texts)

@@ -12,8 +12,8 @@ def held_out(id_col: str) -> F.Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, per_class: int) -> pa.Table:
-    """At most ``per_class`` labelled texts of each class, as columns ``text`` and ``label``.
+def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, per_class: int) -> DataFrame:
+    """At most ``per_class`` labelled texts of each class, as columns ``id``, ``text`` and ``label``.
 
     ``labels`` has ``id_col`` and ``label`` (0 or 1; other rows are ignored).
     Held-out rows never enter. Rows are chosen by a hash of their id, so
@@ -25,5 +25,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     chosen = chosen.unionByName(usable.where("label = 1").orderBy(*order).limit(per_class))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # At most twice per_class ids are broadcast.
-    table = texts.join(F.broadcast(chosen), "id").toArrow()
-    return table.sort_by("id").select(["text", "label"]).combine_chunks()
+    return texts.join(F.broadcast(chosen), "id")
+
+
+def in_order(sample: pa.Table) -> pa.Table:
+    """A sample's ``text`` and ``label``, always in the same order."""
+    return sample.sort_by("id").select(["text", "label"]).combine_chunks()
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, per_class: int) -> pa.Table:
+    """The training rows of :func:`training_rows`, as a local table."""
+    return in_order(training_rows(docs, labels, id_col, text_col, per_class).toArrow())

@@ -206,13 +206,12 @@ def mix_documents(
     ``docs`` has ``doc_id``, ``text``, ``source`` and any other columns. A
     document that lies in one block comes whole, whitespace included; one that
     crosses a block's edge comes in parts, cut between words. ``n_chars``, if
-    there, is set to the part's length.
+    there, is set to the part's length; a column named ``shard`` is replaced.
     """
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    sizes = staged(sized.select("source", "size"), "document_sizes")
-    targets = staged(source_targets(sizes, most), "source_targets")
-    own = [c for c in docs.columns if c != "text"]
-    packed = sized.select("doc_id", "source", "size", F.struct(*own).alias("row"), "text")
+    own = [c for c in docs.columns if c not in ("text", "shard")]
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    packed = docs.select("doc_id", "source", size.alias("size"), F.struct(*own).alias("row"), "text")
+    targets = staged(source_targets(staged(packed.select("source", "size"), "document_sizes"), most), "source_targets")
     laid = lay_out(packed, targets).where("size > 0").select("source_no", "start", "size", "row", "text")
     parts = cut_at_blocks(laid, block_words)
     slots = draw_slots(targets, block_words, shards, seed)
@@ -223,7 +222,7 @@ def mix_documents(
     out = filled.select(F.when(whole, F.col("text")).otherwise(cut).alias("text"), "row.*", "shard")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns, "shard")
+    return out.select(*(c for c in docs.columns if c != "shard"), "shard")
 
 
 def cut_at_blocks(laid: DataFrame, block_words: int) -> DataFrame:

@@ -25,31 +25,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from cinelake.llm.byte_bpe import REMEMBERED, ROWS, split_text
+from cinelake.llm.byte_bpe import ROWS, byte_alphabet, split_text
 from cinelake.llm.storage import staged, table
 
 CAPACITY = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Pieces of one length numbered by one task.
-NUMBERED = 50_000
+# Distinct pieces of text remembered by a worker before it starts anew (some 200 MB).
+REMEMBERED = 1_000_000
+# Pieces of one length that are numbered together.
+NUMBERED = 5_000
 
 
 class PieceTokenizer:
     """A ``tokenizers`` file of byte-level BPE that encodes each distinct piece of text once."""
 
     def __init__(self, content: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        # Texts are split before, so this only writes bytes as characters.
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # The bare model: texts are split before, and the strings of special tokens are ordinary text.
+        self.model = Tokenizer(Tokenizer.from_str(content).model)
+        self.letters = dict(enumerate(byte_alphabet()))
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        written = [p.encode().decode("latin-1").translate(self.letters) for p in pieces]
+        found = self.model.encode(written, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
         ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces)), "right")
         start = 0
@@ -228,9 +230,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             raise ValueError(f"a piece has {length} tokens, not 1 to {capacity}")
         counts[length] = n
     plan = packing_plan(counts)
-    groups = max(1, int(counts.sum()) // NUMBERED)
+    groups = ", ".join(f"{n // NUMBERED + 1}L" for n in counts)
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*kept), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*kept), F.expr(f"array({groups})[length]")))
     sizes = dealt.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))

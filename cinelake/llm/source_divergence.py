@@ -31,7 +31,7 @@ SCALE = 1_000_000_000
 PRIOR = 5
 # Terms counted by a task before it passes them on, and shares compared at once.
 HELD_TERMS = 300_000
-BLOCK_SHARES = 500_000
+BLOCK_SHARES = 50_000
 
 COUNTS = "lang string, source string, term string, n long, documents long"
 

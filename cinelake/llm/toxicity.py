@@ -13,6 +13,7 @@ words. Scores are shifted so that a text on its language's threshold gets
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.labelled import held_out, training_sample
+from cinelake.llm.labelled import held_out, in_order, training_rows
 from cinelake.llm.storage import table
 from cinelake.llm.words import Words, hashed_words
 
@@ -67,6 +68,9 @@ def languages(words: Words) -> np.ndarray:
     return np.where(votes.max(1, initial=0) > 0, votes.argmax(1), n)
 
 
+NO_SAMPLE = pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())})
+
+
 @dataclass
 class TextConvolution:
     """Weights of the network; ``embedding`` has a row per bucket."""
@@ -204,28 +208,39 @@ def _set_thresholds(net: TextConvolution, texts: list[np.ndarray], labels: np.nd
 
 
 def toxicity_scores(
-    docs: DataFrame, net: TextConvolution, text_col: str = "text", keep_text: bool = False
+    docs: DataFrame, net: TextConvolution, text_col: str = "text", keep_text: bool = False, score_col: str = "score"
 ) -> DataFrame:
-    """Add ``score`` (0 to 1) to every row, from its whole text alone; null counts as empty text.
+    """Add ``score_col`` (0 to 1) to every row, from its whole text alone; null counts as empty text.
 
-    The text column is dropped unless ``keep_text``.
+    The text column is dropped unless ``keep_text``; a column named like the score is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)  # 8 MB, whatever the input's size
-    kept = [c for c in docs.columns if c != "score" and (keep_text or c != text_col)]
+    kept = [c for c in docs.columns if c != score_col and (keep_text or c != text_col)]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.scores(words) for words in hashed_words(batch[text_col])]
             score = pa.array(np.concatenate(found) if found else np.zeros(0), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + [score], names=[*kept, "score"])
+            yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + [score], names=[*kept, score_col])
 
-    schema = docs.select(*kept).schema.add("score", "double")
+    schema = docs.select(*kept).schema.add(score_col, "double")
     return docs.select(*dict.fromkeys([*kept, text_col])).mapInArrow(scored, schema)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> TextConvolution:
-    """Train on at most ``per_class`` texts of each class; ``labels`` has ``doc_id`` and ``label``."""
-    return train(training_sample(docs, labels, "doc_id", "text", per_class))
+    """Train on at most ``per_class`` texts of each class; ``labels`` has ``doc_id`` and ``label``.
+
+    One task trains on this bounded sample, so that its texts and gradients take no memory of the driver.
+    """
+    sample = training_rows(docs, labels, "doc_id", "text", per_class)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        net = train(in_order(pa.Table.from_batches(found)) if found else NO_SAMPLE)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net)], pa.binary())], names=["net"])
+
+    row = sample.repartition(1).mapInArrow(trained, "net binary").first()
+    return pickle.loads(row["net"]) if row else train(NO_SAMPLE)
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
