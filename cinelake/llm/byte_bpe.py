@@ -89,7 +89,7 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [split_text(t) for t in texts]
-        new = set().union(*split) - self.pieces.keys()
+        new = set().union(*split).difference(self.pieces)
         if len(self.pieces) + len(new) > REMEMBERED:
             self.pieces.clear()
             new = set().union(*split)

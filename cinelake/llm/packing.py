@@ -62,7 +62,7 @@ class PieceTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [split_text(t) for t in texts]
-        new = set().union(*split) - self.known.keys()
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)
