@@ -15,7 +15,7 @@ ColumnOrName = Column | str
 
 # A number as landed from CSV: optional spaces, optional sign, ASCII digits,
 # optionally a dot and more digits, optional spaces. Group 1 is the integer part.
-INT_TEXT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]+)? *$"
+INT_TEXT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]+)? *\z"
 
 # First whitespace-delimited token when it is an optional sign and ASCII digits.
 # (?U) makes \s and \S follow Unicode whitespace, like Python's str.split().

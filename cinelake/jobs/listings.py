@@ -37,3 +37,8 @@ def listing_as_of(spark: SparkSession, root: str, as_of_date: _dt.date | str | N
 def catalog_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Per weekly extract: new, changed, unchanged and absent listing keys."""
     return listings.change_log(listings.snapshots(read_table(spark, root, "title_feed")))
+
+
+def listing_churn_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Listings added to and dropped from each provider's catalog since its previous month."""
+    return listings.listing_churn(read_table(spark, root, "title_feed"))

@@ -104,3 +104,12 @@ def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per category and trending day: distinct trending videos and their views."""
     return videos.category_daily_trend(video_feeds(spark, root).video_stats)
+
+
+def channel_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and category: videos, views and the channel's share of the category."""
+    feeds = video_feeds(spark, root)
+    stats = feeds.video_stats
+    return videos.channel_category_mix(
+        videos.fact_youtube(stats), videos.dim_channel(stats), videos.dim_category(stats, feeds.video_category)
+    )

@@ -18,9 +18,9 @@ from cinelake.plans import bronze as bronze_plan
 from cinelake.plans import gold as gold_plan
 from cinelake.plans import quality
 from cinelake.plans import silver as silver_plan
-from cinelake.sources.catalog import bulk_load, ensure_table
+from cinelake.sources.catalog import bulk_load, ensure_table, sql_query
 from cinelake.sources.lake import Lake, table_counts
-from cinelake.sources.raw import RawFeeds, read_table
+from cinelake.sources.raw import RawFeeds, feeds_from_csv, read_table
 
 # Catalog load order: dimensions before the facts that refer to them.
 LOAD_ORDER = ("dim_movies", "dim_platform", "dim_location", "dim_theatre", "fact_streaming", "fact_theatre")
@@ -217,16 +217,13 @@ def warehouse_load(spark: SparkSession, root: str, as_of: _dt.date | str | None
     return table_counts({name: spark.table(full) for name, full in loaded.items()})
 
 
-def full_refresh_run(spark: SparkSession, root: str, as_of: _dt.date | str | None = None, database: str | None = None) -> DataFrame:
+def refresh(spark: SparkSession, raw: RawFeeds, lake: Lake, as_of: _dt.date, database: str | None = None) -> DataFrame:
     """Land bronze, build silver from bronze, build gold, check it, load the catalog.
 
     Stages run in order and the first failure stops the run. Every write
     overwrites, so a rerun after a stop, or with the same inputs and as_of,
     ends in the same tables. Returns rows per written table and layer.
     """
-    as_of = resolve_as_of(as_of)
-    lake = lake_for(spark, root)
-    raw = raw_feeds(spark, root)
     bronze_plan.land_bronze(raw, lake)
     feeds = bronze_plan.feeds_from_bronze(lake, raw.manifest)
     silver = run_silver(feeds, lake)
@@ -239,3 +236,33 @@ def full_refresh_run(spark: SparkSession, root: str, as_of: _dt.date | str | Non
         .unionByName(table_counts({n: spark.table(f) for n, f in loaded.items()}, extra={"layer": "catalog"}))
         .select("layer", "table_name", F.col("rows").cast("long").alias("rows"))
     )
+
+
+def full_refresh_run(spark: SparkSession, root: str, as_of: _dt.date | str | None = None, database: str | None = None) -> DataFrame:
+    """The whole run of :func:`refresh` over the raw tables of a folder."""
+    return refresh(spark, raw_feeds(spark, root), lake_for(spark, root), resolve_as_of(as_of), database)
+
+
+def csv_refresh_run(
+    spark: SparkSession, folder: str, manifest: DataFrame, as_of: _dt.date | str | None = None, **options
+) -> DataFrame:
+    """The whole run of :func:`refresh` over the CSV exports that a manifest lists, every value read as text.
+
+    One error names every file and required column that is missing. ``options`` go to Spark's CSV reader.
+    """
+    required = {tag: columns for tag, (_, columns) in quality.TAG_REQUIREMENTS.items()}
+    feeds = feeds_from_csv(spark, folder, manifest, required, **options)
+    return refresh(spark, feeds, lake_for(spark, folder), resolve_as_of(as_of))
+
+
+CURRENT_THEATRES = "SELECT theatre_name, city FROM dim_theatre WHERE is_current"
+
+
+def warehouse_sql(spark: SparkSession, root: str, statement: str = CURRENT_THEATRES, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Load the warehouse of a folder and answer one SQL query over its tables.
+
+    Table names need no database and match in any case; result columns are lower-cased.
+    """
+    lake = lake_for(spark, root)
+    load_warehouse(spark, run_gold(run_silver(raw_feeds(spark, root), lake), lake, resolve_as_of(as_of)), lake)
+    return sql_query(spark, statement, database_for(lake))

@@ -1,9 +1,7 @@
-"""Bronze layer: land every raw file unchanged, with its file name on each row.
+"""Bronze layer: land every raw file unchanged, as its own table, with its file name on each row.
 
-Catalog exports share one raw table (``title_feed``), so they are landed in
-one pass, partitioned by file; every other manifest file is landed as its
-own table. Every landing overwrites the previous one, so reruns never double
-rows.
+Every landing overwrites the previous one of the same file, so reruns never
+double rows and one provider's file can be landed again alone.
 """
 
 from __future__ import annotations
@@ -12,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.sources.lake import Lake
-from cinelake.sources.raw import CATALOG_FILE_COLUMN, FILE_TABLES, RawFeeds
+from cinelake.sources.raw import CATALOG_FILE_COLUMN, CATALOG_FILE_TAGS, TAG_TABLES, RawFeeds, one_table
 
 SOURCE_FILE = "landed_file"
-CATALOG_FOLDER = "catalog_exports"
 
 
 def with_source_file(df: DataFrame, file_name: str | None = None, column: str | None = None) -> DataFrame:
@@ -29,16 +26,28 @@ def bronze_ingest(feeds: dict[str, DataFrame], lake: Lake) -> dict[str, DataFram
     return {name: lake.write(with_source_file(df, name), "bronze", name) for name, df in feeds.items()}
 
 
-def land_bronze(feeds: RawFeeds, lake: Lake) -> dict[str, DataFrame]:
-    """Land the catalog exports (partitioned by file) and the other three feeds.
+def raw_files(feeds: RawFeeds) -> dict[str, DataFrame]:
+    """The rows of every manifest file, by file name.
 
-    Returns the landed tables read back, by bronze table name.
+    The manifest is a list of files, so it is read on the driver. Catalog rows of a file that it lacks are an error.
     """
-    catalog = lake.write(
-        with_source_file(feeds.title_feed, column=CATALOG_FILE_COLUMN), "bronze", CATALOG_FOLDER, [SOURCE_FILE]
-    )
-    others = bronze_ingest({name: feeds.table(table) for name, table in FILE_TABLES.items()}, lake)
-    return {CATALOG_FOLDER: catalog, **others}
+    files = feeds.manifest.select("file_name", "tag").collect()
+    own_file = F.col(CATALOG_FILE_COLUMN)
+    catalog = [r["file_name"] for r in files if r["tag"] in CATALOG_FILE_TAGS]
+    unlisted = feeds.title_feed.where(~F.coalesce(own_file.isin(catalog), F.lit(False))).select(own_file).first()
+    if unlisted:
+        raise ValueError(f"catalog file missing from the manifest: {unlisted[0]}")
+    return {
+        r["file_name"]: feeds.title_feed.where(own_file == r["file_name"])
+        if r["tag"] in CATALOG_FILE_TAGS
+        else feeds.table(TAG_TABLES[r["tag"]])
+        for r in files
+    }
+
+
+def land_bronze(feeds: RawFeeds, lake: Lake) -> dict[str, DataFrame]:
+    """Land every manifest file as its own table; returns them read back, by file name."""
+    return bronze_ingest(raw_files(feeds), lake)
 
 
 def landing_counts(landed: dict[str, DataFrame], manifest: DataFrame) -> DataFrame:
@@ -55,13 +64,7 @@ def landing_counts(landed: dict[str, DataFrame], manifest: DataFrame) -> DataFra
 
 def feeds_from_bronze(lake: Lake, manifest: DataFrame) -> RawFeeds:
     """Raw feeds read back from their bronze landing, without the landing column."""
-    def read(name: str) -> DataFrame:
-        return lake.read("bronze", name).drop(SOURCE_FILE)
-
-    return RawFeeds(
-        title_feed=read(CATALOG_FOLDER),
-        film_metadata=read("movie_metadata.csv"),
-        film_locations=read("film_locations.csv"),
-        theatre_list=read("theatre_list.csv"),
-        manifest=manifest,
-    )
+    parts: dict[str, list[DataFrame]] = {}
+    for r in manifest.select("file_name", "tag").collect():
+        parts.setdefault(TAG_TABLES.get(r["tag"], "title_feed"), []).append(lake.read("bronze", r["file_name"]).drop(SOURCE_FILE))
+    return RawFeeds(**{name: one_table(files) for name, files in parts.items()}, manifest=manifest)

@@ -177,3 +177,31 @@ class ListingHistory:
         merged.write.mode("overwrite").parquet(path)
         log_rows = self.spark.createDataFrame([(d,) for d in new or [None]], "extract_date date")
         return self.table.commit(history_from_snapshots(self.spark.read.parquet(path)), log_rows)
+
+
+def listing_churn(title_feed: DataFrame) -> DataFrame:
+    """Per provider file and month with an extract: its ``listings``, those ``added`` and those ``dropped``.
+
+    A listing is in the catalog in a month when any extract of that month has
+    it. It is compared with the file's previous month that has an extract: a
+    listing that returns is added again, and in the first month all are added.
+    """
+    present = title_feed.select("source_file", "show_id", F.trunc("extract_date", "month").alias("month")).distinct()
+    months = present.select("source_file", "month").distinct()
+    turn = F.row_number().over(Window.partitionBy("source_file").orderBy("month"))
+    months = months.withColumn("turn", turn)
+    listing = Window.partitionBy("source_file", "show_id").orderBy("turn")
+    runs = present.join(months, ["source_file", "month"]).select(
+        "source_file",
+        "turn",
+        (F.coalesce(F.lag("turn").over(listing), F.lit(0)) < F.col("turn") - 1).alias("returns"),
+        F.lag("turn").over(listing).isNull().alias("new"),
+        (F.coalesce(F.lead("turn").over(listing), F.lit(0)) != F.col("turn") + 1).alias("leaves"),
+    )
+    counts = runs.groupBy("source_file", "turn").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(F.expr("new OR returns")).alias("added"), F.count_if("leaves").alias("left")
+    )
+    before = F.lag("left", 1, 0).over(Window.partitionBy("source_file").orderBy("turn"))
+    return counts.withColumn("dropped", before).join(months, ["source_file", "turn"]).select(
+        "source_file", "month", "listings", "added", "dropped"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from cinelake.functions.scalars import INT_TEXT_PATTERN, utc_date
+from cinelake.functions.scalars import INT_TEXT_PATTERN, sql_string, utc_date
 from cinelake.operators.aggregates import first_groups, group_count
 from cinelake.operators.columns import normalize_name
 from cinelake.operators.joins import broadcast_if_small
@@ -84,7 +84,7 @@ def column_profile(df: DataFrame, table_name: str, int_columns: Iterable[str] =
         else:
             aggs.append(f"CAST(0 AS BIGINT) AS _b{i}")
         if f.name in ints:
-            parsed = f"try_cast(regexp_extract(CAST({c} AS STRING), '{INT_TEXT_PATTERN}', 1) AS INT)"
+            parsed = f"try_cast(regexp_extract(CAST({c} AS STRING), {sql_string(INT_TEXT_PATTERN)}, 1) AS INT)"
             aggs.append(f"sum(CASE WHEN {c} IS NOT NULL AND {parsed} IS NULL THEN 1 ELSE 0 END) AS _u{i}")
         else:
             aggs.append(f"CAST(NULL AS BIGINT) AS _u{i}")
@@ -191,11 +191,12 @@ class IntegrityError(RuntimeError):
 
 
 def require_integrity(report: DataFrame) -> DataFrame:
-    """Fail the run if any check has failures; return the report otherwise."""
-    failed = report.where(F.col("failures") > 0).collect()
+    """Fail the run if any check has failures; return the computed report, a row per check, otherwise."""
+    rows = report.collect()
+    failed = [r for r in rows if r["failures"]]
     if failed:
         raise IntegrityError("gold checks failed: " + ", ".join(f"{r['check_name']}={r['failures']}" for r in failed))
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def audit_platform_rows(fact: DataFrame) -> DataFrame:

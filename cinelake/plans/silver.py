@@ -173,14 +173,12 @@ def catalog_platform_sql(routes: dict[str, list[str]], file_col: str = CATALOG_F
     return f"coalesce(try_element_at(map({entries}), {f}), {missing})"
 
 
-def manifest_routes(manifest: DataFrame, max_files: int = 10_000) -> dict[str, list[str]]:
+def manifest_routes(manifest: DataFrame) -> dict[str, list[str]]:
     """Files per tag from the landing manifest (a list of files, not data rows).
 
     An unknown tag is an error.
     """
-    rows = manifest.select("file_name", "tag").limit(max_files + 1).collect()
-    if len(rows) > max_files:
-        raise ValueError(f"manifest lists more than {max_files} files")
+    rows = manifest.select("file_name", "tag").collect()
     known = set(CATALOG_TAGS) | {FILM_TAG, LOCATION_TAG, THEATRE_TAG}
     routes: dict[str, list[str]] = {}
     for r in rows:

@@ -213,3 +213,27 @@ def category_daily_trend(video_stats: DataFrame) -> DataFrame:
     return per_video.groupBy("category_id", "trending_date").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("views").cast("long").alias("views")
     )
+
+
+def channel_category_mix(fact: DataFrame, channels: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per channel and category: videos, views, and the channel's share of the category's views.
+
+    Videos without a category are left out; the share is null when the category has no views.
+    """
+    mixed = fact.where("category_id IS NOT NULL").groupBy("channel_id", "category_id")
+    mixed = mixed.agg(F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("views"))
+    totals = mixed.groupBy("category_id").agg(F.sum("views").alias("category_views"))
+    return (
+        mixed.join(totals, "category_id")
+        .join(categories, "category_id", "left")
+        .join(channels, "channel_id", "left")
+        .select(
+            "channel_id",
+            "category_id",
+            "channel_title",
+            "category_name",
+            "videos",
+            "views",
+            ratio(F.col("views"), F.col("category_views")).alias("category_share"),
+        )
+    )

@@ -39,6 +39,16 @@ def bulk_load(spark: SparkSession, df: DataFrame, table: str, overwrite: bool =
     return spark.table(table)
 
 
-def sql_query(spark: SparkSession, text: str) -> DataFrame:
-    """Run SQL over the catalog and lower-case the result's column names."""
-    return lower_names(spark.sql(text))
+def sql_query(spark: SparkSession, text: str, database: str | None = None) -> DataFrame:
+    """Run SQL over the catalog and lower-case the result's column names.
+
+    Tables without a database are looked up in ``database``; the session's own current database stays.
+    """
+    if database is None:
+        return lower_names(spark.sql(text))
+    own = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return lower_names(spark.sql(text))
+    finally:
+        spark.catalog.setCurrentDatabase(own)

@@ -7,8 +7,11 @@ named after their feed.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +28,8 @@ RAW_TABLES = (
     "feed_manifest",
 )
 
-# Which raw table carries the rows of each non-catalog manifest file.
 # Catalog files (Netflix, Amazon, Disney exports) all live in title_feed,
 # told apart by its source_file column.
-FILE_TABLES = {
-    "movie_metadata.csv": "film_metadata",
-    "film_locations.csv": "film_locations",
-    "theatre_list.csv": "theatre_list",
-}
 CATALOG_TABLE = "title_feed"
 CATALOG_FILE_COLUMN = "source_file"
 
@@ -50,12 +47,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = True, **options) -> DataFrame:
     """Read a CSV export with a header row.
 
-    Doubled quotes are unescaped and quoted newlines kept. By default every
+    Doubled quotes are unescaped and quoted newlines kept. An empty field is
+    null without quotes and empty text with them. By default every
     column is read as text; ``infer=True`` adds a type-inference pass.
     Multi-line files cannot be split across tasks, so large single-line
     exports should pass ``multi_line=False``.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, inferSchema=infer)
+    # A null is told apart from empty text by standing for a text that no file holds.
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, inferSchema=infer, nullValue=uuid.uuid4().hex)
     return reader.options(**options).csv(path)
 
 
@@ -103,38 +102,48 @@ CATALOG_FILE_TAGS = ("Netflix", "Amazon", "Disney")
 TAG_TABLES = {"Movies": "film_metadata", "location": "film_locations", "theatre": "theatre_list"}
 
 
-def feeds_from_csv(spark: SparkSession, folder: str, manifest: DataFrame, max_files: int = 10_000, **options) -> RawFeeds:
+class MissingInputError(ValueError):
+    """Files of the manifest, or columns that they need, are missing."""
+
+
+def one_table(parts: list[DataFrame]) -> DataFrame:
+    """The rows of several files in one table; a column that a file lacks is null there."""
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part, allowMissingColumns=True)
+    return table
+
+
+def feeds_from_csv(
+    spark: SparkSession, folder: str, manifest: DataFrame, required: dict[str, Iterable[str]] | None = None, **options
+) -> RawFeeds:
     """Raw feeds read from the CSV exports a manifest lists, every value as text.
 
     Catalog exports (one file per provider, columns in any order and header
     case) become one catalog table with each row's ``source_file``; the
     film, location and theatre files become their own tables. The manifest
-    is a bounded list of files, read once on the driver.
+    is a list of files, read once on the driver. ``required`` names the
+    columns that files of each tag need. One error names every missing file,
+    column and feed.
     """
-    rows = manifest.select("file_name", "tag").limit(max_files + 1).collect()
-    if len(rows) > max_files:
-        raise ValueError(f"manifest lists more than {max_files} files")
-    catalog, tables = [], {}
-    for r in rows:
-        df = normalize_headers(csv_scan(spark, f"{folder.rstrip('/')}/{r['file_name']}", **options))
-        if r["tag"] in CATALOG_FILE_TAGS:
-            catalog.append(df.withColumn(CATALOG_FILE_COLUMN, F.lit(r["file_name"])))
-        elif r["tag"] in TAG_TABLES:
-            tables[TAG_TABLES[r["tag"]]] = df
-        else:
-            raise ValueError(f"unknown manifest tag {r['tag']!r} for file {r['file_name']!r}")
-    if not catalog:
-        raise ValueError("the manifest lists no catalog export")
-    title_feed = catalog[0]
-    for df in catalog[1:]:
-        title_feed = title_feed.unionByName(df, allowMissingColumns=True)
-    missing = [t for t in TAG_TABLES.values() if t not in tables]
+    parts: dict[str, list[DataFrame]] = {}
+    missing = []
+    for r in manifest.select("file_name", "tag").collect():
+        name, tag = r["file_name"], r["tag"]
+        if tag not in CATALOG_FILE_TAGS and tag not in TAG_TABLES:
+            raise ValueError(f"unknown manifest tag {tag!r} for file {name!r}")
+        table = TAG_TABLES.get(tag, CATALOG_TABLE)
+        try:
+            df = normalize_headers(csv_scan(spark, f"{folder.rstrip('/')}/{name}", **options))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing.append(name)
+            parts.setdefault(table, [])
+            continue
+        missing += [f"{name}: {c}" for c in (required or {}).get(tag, ()) if c not in df.columns]
+        parts.setdefault(table, []).append(df.withColumn(CATALOG_FILE_COLUMN, F.lit(name)) if table == CATALOG_TABLE else df)
+    missing += [f"any file for {t}" for t in (CATALOG_TABLE, *TAG_TABLES.values()) if t not in parts]
     if missing:
-        raise ValueError(f"the manifest lists no file for: {', '.join(missing)}")
-    return RawFeeds(
-        title_feed=title_feed,
-        film_metadata=tables["film_metadata"],
-        film_locations=tables["film_locations"],
-        theatre_list=tables["theatre_list"],
-        manifest=manifest,
-    )
+        raise MissingInputError(f"missing from the exports: {', '.join(missing)}")
+    return RawFeeds(**{name: one_table(files) for name, files in parts.items()}, manifest=manifest)
