@@ -12,9 +12,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cinelake.jobs import dashboard, insights, listings, streams, videos, warehouse
+from cinelake.jobs import audience, dashboard, insights, listings, streams, titles, videos, warehouse
 
-MODULES = (warehouse, dashboard, insights, listings, videos, streams)
+MODULES = (warehouse, dashboard, insights, titles, audience, listings, videos, streams)
 
 
 def jobs() -> dict:

@@ -1,4 +1,4 @@
-"""Listing-history jobs: type-2 history, point-in-time catalog, weekly change log."""
+"""History jobs: type-2 history of listings and movies, point-in-time catalog, weekly change log."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.jobs.common import lake_for
-from cinelake.plans import listings
+from cinelake.plans import listings, movie_history, silver
 from cinelake.sources.raw import read_table
 
 
@@ -42,3 +42,14 @@ def catalog_change_log(spark: SparkSession, root: str) -> DataFrame:
 def listing_churn_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Listings added to and dropped from each provider's catalog since its previous month."""
     return listings.listing_churn(read_table(spark, root, "title_feed"))
+
+
+def movie_history_run(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the weekly extracts that are new or changed; return every movie version with its number of facts."""
+    routes = silver.manifest_routes(read_table(spark, root, "feed_manifest"))
+    rows = silver.clean_catalog(
+        read_table(spark, root, "title_feed"), platform_sql=silver.catalog_platform_sql(routes), keep=["extract_date"]
+    ).withColumnRenamed("listed_in", "genre")
+    store = movie_history.MovieHistory(spark, lake_for(spark, root).path("history", "movies"))
+    store.apply(rows)
+    return movie_history.version_report(store.versions(), store.facts())

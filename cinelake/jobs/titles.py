@@ -1,11 +1,12 @@
-"""Jobs on conformed titles: the spelling map, the box-office fact and its genre mart."""
+"""Jobs on conformed titles: the spelling map, box office, works, named titles and suggestions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.jobs.common import lake_for, raw_feeds
-from cinelake.plans import recommend, silver, titles
+from cinelake.jobs.videos import fact_youtube
+from cinelake.plans import named_titles, recommend, silver, titles, works
 from cinelake.sources.raw import read_table
 
 
@@ -31,3 +32,20 @@ def title_recommender(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     lake = lake_for(spark, root)
     seen = lake.write(recommend.viewings(read_table(spark, root, "title_ratings"), title_conform_map(spark, root)), "gold", "viewings")
     return lake.write(recommend.recommend_titles(seen, k), "marts", "title_recommendations")
+
+
+def work_identity_map(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the work that each provider's listing belongs to."""
+    lake = lake_for(spark, root)
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        return lake.write(df, "staging", f"work_{name}")
+
+    return lake.write(works.work_identity_map(read_table(spark, root, "title_feed"), save), "gold", "work_identity_map")
+
+
+def video_film_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the films and shows that trending videos name in their titles."""
+    stats = read_table(spark, root, "video_stats")
+    bridge = named_titles.video_film_bridge(stats, fact_youtube(spark, root), title_conform_map(spark, root))
+    return lake_for(spark, root).write(bridge, "gold", "video_film_bridge")

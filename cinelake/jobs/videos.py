@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.jobs.common import clean_catalog_rows, lake_for, video_feeds
-from cinelake.plans import insights, videos
+from cinelake.plans import forecast, insights, videos
 from cinelake.sources.lake import Lake, table_counts
 
 
@@ -113,3 +113,8 @@ def channel_category_mix(spark: SparkSession, root: str) -> DataFrame:
     return videos.channel_category_mix(
         videos.fact_youtube(stats), videos.dim_channel(stats), videos.dim_category(stats, feeds.video_category)
     )
+
+
+def video_view_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected views of every video on the day after its last trending date."""
+    return forecast.video_view_forecast(video_feeds(spark, root).video_stats)

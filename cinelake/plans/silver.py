@@ -8,7 +8,7 @@ only nulls become ``Unknown``; numbers landed as text become integers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -83,9 +83,12 @@ def _text_sql(df: DataFrame, c: str, alias: str | None = None) -> str:
     return f"'{UNKNOWN}' AS {out}"
 
 
-def clean_catalog(raw: DataFrame, platform: str | None = None, *, platform_sql: str | None = None) -> DataFrame:
+def clean_catalog(
+    raw: DataFrame, platform: str | None = None, *, platform_sql: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """One or more streaming-catalog exports: seven columns filled, the year read as an int,
-    tagged with a platform: a fixed name for one export, or a SQL expression per row."""
+    tagged with a platform: a fixed name for one export, or a SQL expression per row.
+    Columns named in ``keep`` follow unchanged."""
     if platform_sql is None:
         if platform is None:
             raise ValueError("give the platform name or a platform expression")
@@ -101,6 +104,7 @@ def clean_catalog(raw: DataFrame, platform: str | None = None, *, platform_sql:
         _text_sql(df, "rating"),
         _text_sql(df, "listed_in"),
         f"{platform_sql} AS platform",
+        *map(quote, keep),
     )
 
 

@@ -7,7 +7,7 @@ and listings meet whatever their feed wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.scalars import INT_TEXT_PATTERN, sql_string, to_int_sql
@@ -18,6 +18,11 @@ from cinelake.plans.videos import ratio
 OUTER_SPACES = " \u00a0"
 
 
+def spelling(title: str) -> Column:
+    """What all spellings of a title have in common: the text without outer spaces, in lower case."""
+    return F.lower(F.expr(f"trim(BOTH {sql_string(OUTER_SPACES)} FROM {title})"))
+
+
 def title_conform_map(ott: DataFrame) -> DataFrame:
     """One row per distinct ``title`` with the ``canonical_title`` of its spellings.
 
@@ -26,7 +31,7 @@ def title_conform_map(ott: DataFrame) -> DataFrame:
     going to the first in code-point order, and is kept exactly.
     """
     rows = ott.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-    spelled = rows.withColumn("spelling", F.lower(F.expr(f"trim(BOTH {sql_string(OUTER_SPACES)} FROM title)")))
+    spelled = rows.withColumn("spelling", spelling("title"))
     by_use = Window.partitionBy("spelling").orderBy(F.desc("n"), "title")
     return spelled.select("title", F.first("title").over(by_use).alias("canonical_title"))
 
