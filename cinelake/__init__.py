@@ -5,4 +5,4 @@ star schema in gold, loaded into catalog tables and served as dashboard KPIs
 and charts. Every step is a DataFrame transformation that runs on a cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

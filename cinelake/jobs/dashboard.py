@@ -10,7 +10,7 @@ import datetime as _dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.jobs.common import clean_catalog_rows, gold_tables, lake_for, raw_feeds, resolve_as_of
+from cinelake.jobs.common import clean_catalog_rows, lake_for, raw_feeds, resolve_as_of, served_tables
 from cinelake.jobs.warehouse import load_warehouse, run_gold, run_silver
 from cinelake.plans import serving
 from cinelake.plans.serving import Filters
@@ -22,7 +22,7 @@ def _filtered(spark: SparkSession, root: str, platform: str, rating: str, year_l
 
 def catalog_view(spark: SparkSession, root: str) -> DataFrame:
     """Streaming facts with current movie attributes, platform name and filming city."""
-    return serving.catalog_view(gold_tables(spark, root))
+    return serving.catalog_view(served_tables(spark, root))
 
 
 def catalog_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def catalog_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def theatre_view(spark: SparkSession, root: str) -> DataFrame:
     """Current theatres with a known city, labelled ``name (city)``."""
-    return serving.theatre_view(gold_tables(spark, root)["dim_theatre"])
+    return serving.theatre_view(served_tables(spark, root)["dim_theatre"])
 
 
 def year_range(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +97,7 @@ def platform_share(spark: SparkSession, root: str, platform: str = "All", rating
 
 def top_theatres(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent theatre labels; the catalog filters do not apply."""
-    return serving.top_theatres(serving.theatre_view(gold_tables(spark, root)["dim_theatre"]))
+    return serving.top_theatres(serving.theatre_view(served_tables(spark, root)["dim_theatre"]))
 
 
 def kpi_grid(spark: SparkSession, root: str) -> DataFrame:

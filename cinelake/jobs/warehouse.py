@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.jobs.common import gold_tables, lake_for, raw_feeds, resolve_as_of, silver_tables
+from cinelake.jobs.common import lake_for, raw_feeds, resolve_as_of, served_tables, silver_tables
 from cinelake.plans import bronze as bronze_plan
 from cinelake.plans import gold as gold_plan
 from cinelake.plans import quality
@@ -195,13 +195,13 @@ def gold_integrity_check(spark: SparkSession, root: str, as_of: _dt.date | str |
 
 def audit_platform_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per platform id of one gold build."""
-    gold = gold_tables(spark, root)
+    gold = served_tables(spark, root)
     return quality.audit_platform_rows(gold["fact_streaming"])
 
 
 def audit_theatre_cities(spark: SparkSession, root: str) -> DataFrame:
     """Theatre dimension rows of the first five cities by name."""
-    gold = gold_tables(spark, root)
+    gold = served_tables(spark, root)
     return quality.audit_theatre_cities(gold["dim_theatre"])
 
 

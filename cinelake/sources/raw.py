@@ -44,6 +44,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def files_state(spark: SparkSession, root: str, names: Iterable[str]) -> str:
+    """A short text that changes whenever a file behind one of the raw tables is added, removed or written again.
+
+    It comes from the files' names, sizes and times; their content is not read.
+    """
+    files = spark.read.format("binaryFile").load([table_path(root, name) for name in names])
+    content = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(content)).first()
+    return f"{count}_{total}"
+
+
 def csv_scan(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = True, **options) -> DataFrame:
     """Read a CSV export with a header row.
 
