@@ -1,7 +1,8 @@
 """Staged tables: results written once to shared storage and read back.
 
 A staged table cuts the lineage of a long job, so a lost executor costs a
-re-read instead of a recomputation. Tables go to a new folder under the
+re-read instead of a recomputation. The shuffle files of a written table are
+removed at once, so a long job holds only its current step's. Tables go to a new folder under the
 session's ``spark.checkpoint.dir``; expire old ``staged-*`` folders with the
 cluster's own retention rules.
 """
@@ -28,8 +29,18 @@ def staging_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/staged-{uuid.uuid4().hex}/{name}"
 
 
+# Spark's own switch to remove shuffle files as soon as the query that wrote them has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to shared storage and return a DataFrame that reads it."""
-    path = staging_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = staging_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
