@@ -151,6 +151,37 @@ def test_near_equal_lines_of_every_length_are_found(spark):
     assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == want
 
 
+def test_index_of_a_line_is_the_same_among_all_documents(spark):
+    line = "the committee of the region met and the harbour engineers presented new drawings"
+    others = [(i, f"harbour engineers presented drawings number {i}") for i in range(2, 200)]
+    alone, among = (
+        line_dedup.text_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1").first()
+        for rows in ([(1, line)], [(1, line), *others])
+    )
+    assert alone == among and len(alone["keys"]) == 3
+
+
+def test_copies_with_other_edits_each_are_linked_through_one_another(spark):
+    rng = random.Random(5)
+    base = [f"word{i}" for i in range(60)]
+    lines = []
+    for i in range(40):  # made-up copies: many pairs of them differ in more than a tenth
+        line = list(base)
+        for at in rng.sample(range(60), rng.choice([2, 3, 4, 6])):
+            line[at] = f"other{i}x{at}"
+        lines.append(line)
+    group = list(range(len(lines)))
+    for i, line in enumerate(lines):
+        for j in range(i):
+            if group[i] != group[j] and word_edits(line, lines[j]) <= 6:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    want = {i for i, g in enumerate(group) if g != i}
+    assert 0 < len(want) < len(lines) - 1
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == want
+
+
 def test_very_long_lines_may_differ_in_a_tenth(spark):
     words = prose(random.Random(10), 10_000).split()
     changed = [f"new{i}" if i % 60 == 0 else w for i, w in enumerate(words)]
