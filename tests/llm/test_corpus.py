@@ -17,6 +17,7 @@ import corpus_pipeline
 from cinelake.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, quality_knn, quality_rules, toxicity
 from cinelake.llm import token_counts, url_rules
 from cinelake.llm.components import connected_components
+from cinelake.llm.storage import staged
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -182,6 +183,22 @@ def test_copies_with_other_edits_each_are_linked_through_one_another(spark):
     assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == want
 
 
+def test_long_lines_that_share_a_passage_are_not_paired(spark, monkeypatch):
+    rng = random.Random(11)
+    passage = " ".join(f"extraordinarily{i}" for i in range(30))
+    rows = [(i, f"{passage} {prose(rng, 700)}") for i in range(30)]
+    written = {}
+
+    def kept(df, name):
+        written[name] = staged(df, name)
+        return written[name]
+
+    monkeypatch.setattr(line_dedup, "staged", kept)
+    docs = spark.createDataFrame([*rows, (30, rows[3][1] + " end")], "doc_id long, text string")
+    assert [r[:3] for r in line_dedup.repeated_lines(docs).collect()] == [(30, 0, 3)]
+    assert written["line_pairs"].count() == 0
+
+
 def test_very_long_lines_may_differ_in_a_tenth(spark):
     words = prose(random.Random(10), 10_000).split()
     changed = [f"new{i}" if i % 60 == 0 else w for i, w in enumerate(words)]
