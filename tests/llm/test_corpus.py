@@ -199,6 +199,19 @@ def test_long_lines_that_share_a_passage_are_not_paired(spark, monkeypatch):
     assert written["line_pairs"].count() == 0
 
 
+def test_join_of_lines_is_compiled(spark):
+    sides = "STRUCT(id AS words, 300 AS n_words) AS own", "array_repeat(id, 16) AS parts", "id AS key"
+    left, right = (spark.range(9).selectExpr(*sides).alias(name) for name in "lr")
+    near = line_dedup._long_may_be_near("l", "r")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = left.hint("merge").join(right, (F.col("l.key") == F.col("r.key")) & near)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert re.search(r"\*\(\d+\) SortMergeJoin", plan)  # the star marks compiled steps
+
+
 def test_very_long_lines_may_differ_in_a_tenth(spark):
     words = prose(random.Random(10), 10_000).split()
     changed = [f"new{i}" if i % 60 == 0 else w for i, w in enumerate(words)]
