@@ -151,22 +151,40 @@ def _extra_copies(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") - 1).alias("failures"))
 
 
-def _orphans(fact: DataFrame, dim: DataFrame, key: str, small: bool = False) -> DataFrame:
-    """Fact rows whose key is null or absent from the dimension."""
-    ids = dim.select(key).distinct()
-    if small:
-        ids = broadcast_if_small(ids)
-    return fact.select(key).join(ids, key, "left_anti").agg(F.count(F.lit(1)).alias("failures"))
+def _known(dim: DataFrame, key: str) -> DataFrame:
+    return dim.select(key).distinct().withColumn(f"has_{key}", F.lit(True))
 
 
-def _gap(a: DataFrame, b: DataFrame) -> DataFrame:
-    other = b.agg(F.count(F.lit(1))).scalar()
-    return a.agg(F.count(F.lit(1)).alias("n")).select(F.abs(F.col("n") - other).alias("failures"))
+def _orphans(fact: DataFrame, dim: DataFrame, key: str, small: dict[str, DataFrame]) -> DataFrame:
+    """One row from one scan of a fact: its ``n`` rows, and per key those whose key is null or absent from the dimension.
+
+    Rows are counted per ``key`` before they meet its dimension, so a popular
+    title is one row in that join. ``small`` holds small dimensions by their keys.
+    """
+    for other, small_dim in small.items():
+        fact = fact.join(broadcast_if_small(_known(small_dim, other)), other, "left")
+    lost = [F.count_if(F.col(f"has_{k}").isNull()).alias(f"orphan_{k}") for k in small]
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *lost).join(_known(dim, key), key, "left")
+    absent = F.when(F.col(f"has_{key}").isNull(), F.col("n"))
+    return counts.agg(F.sum("n").alias("n"), F.sum(absent).alias(f"orphan_{key}"), *(F.sum(f"orphan_{k}").alias(f"orphan_{k}") for k in small))
+
+
+def _gap(totals: DataFrame, source: DataFrame, name: str) -> DataFrame:
+    """Turn the number of rows of a fact into how many it has more or fewer than the table it was built from."""
+    other = source.agg(F.count(F.lit(1))).scalar()
+    return totals.withColumn(name, F.abs(F.coalesce("n", F.lit(0)) - other)).drop("n")
+
+
+def _fact_checks(totals: DataFrame) -> DataFrame:
+    """One row per column of a single row of failures."""
+    counts = totals.select(*(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in totals.columns))
+    return counts.unpivot([], counts.columns, "check_name", "failures")
 
 
 def gold_integrity_checks(gold: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
     """One row per check with its count of offending rows; 0 everywhere for a correct build."""
-    fs, ft = gold["fact_streaming"], gold["fact_theatre"]
+    streamed = _orphans(gold["fact_streaming"], gold["dim_movies"], "movie_id", {"platform_id": gold["dim_platform"]})
+    shown = _orphans(gold["fact_theatre"], gold["dim_theatre"], "theatre_id", {})
     checks = [
         _check("dup_platform_name", _extra_copies(gold["dim_platform"], "platform_name")),
         _check("dup_platform_id", _extra_copies(gold["dim_platform"], "platform_id")),
@@ -176,12 +194,9 @@ def gold_integrity_checks(gold: dict[str, DataFrame], silver: dict[str, DataFram
         _check("dup_location_id", _extra_copies(gold["dim_location"], "location_id")),
         _check("dup_theatre_name", _extra_copies(gold["dim_theatre"], "theatre_name")),
         _check("dup_theatre_id", _extra_copies(gold["dim_theatre"], "theatre_id")),
-        _check("dup_fact_id", _extra_copies(fs, "fact_id")),
-        _check("orphan_movie_id", _orphans(fs, gold["dim_movies"], "movie_id")),
-        _check("orphan_platform_id", _orphans(fs, gold["dim_platform"], "platform_id", small=True)),
-        _check("orphan_theatre_id", _orphans(ft, gold["dim_theatre"], "theatre_id")),
-        _check("streaming_row_gap", _gap(fs, silver["ott"])),
-        _check("theatre_row_gap", _gap(ft, silver["theatre"])),
+        _check("dup_fact_id", _extra_copies(gold["fact_streaming"], "fact_id")),
+        _fact_checks(_gap(streamed, silver["ott"], "streaming_row_gap")),
+        _fact_checks(_gap(shown, silver["theatre"], "theatre_row_gap")),
     ]
     return _one_row_union(checks)
 

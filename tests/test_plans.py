@@ -7,7 +7,7 @@ import tempfile
 from cinelake.jobs.common import raw_feeds, silver_tables
 from cinelake.jobs.warehouse import run_gold, run_silver
 from cinelake.plans import gold as gold_plan
-from cinelake.plans import serving
+from cinelake.plans import quality, serving
 from cinelake.sources import Lake
 
 
@@ -60,6 +60,45 @@ def test_fact_build_has_no_join(spark, sf001):
     assert "Exchange" not in keys
 
 
+def test_integrity_checks_scan_a_fact_for_its_ids_and_once_for_its_keys(spark, sf0001):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="cinelake-checks-"))
+    silver = run_silver(raw_feeds(spark, sf0001), lake)
+    text = plan_text(quality.gold_integrity_checks(run_gold(silver, lake, "2026-07-01"), silver))
+    assert text.count("gold/fact_streaming]") == 2
+    assert text.count("gold/fact_theatre]") == 1
+
+
+def test_integrity_checks_count_null_repeated_and_unknown_keys(spark):
+    def table(columns, *rows):
+        return spark.createDataFrame(list(rows), columns)
+
+    gold = {
+        "dim_platform": table("platform_name string, platform_id long", ("N", 1), (None, 2), (None, 2)),
+        "dim_movies": table("title string, movie_id long", ("Ash", 1), ("Ash", 2), ("Ivy", None), ("Oak", None)),
+        "dim_location": table("title string, location_id long"),
+        "dim_theatre": table("theatre_name string, theatre_id long"),
+        "fact_streaming": table(
+            "movie_id long, platform_id long, fact_id long", (1, 1, 1), (1, 1, 1), (1, 2, None), (9, 1, None), (9, 9, 2), (None, None, 3)
+        ),
+        "fact_theatre": table("theatre_id long", (4,), (None,)),
+    }
+    silver = {"ott": table("title string", ("Ash",)), "theatre": table("theatre_name string")}
+    found = {r["check_name"]: r["failures"] for r in quality.gold_integrity_checks(gold, silver).collect()}
+    assert len(found) == 14
+    assert {name: n for name, n in found.items() if n} == {
+        "dup_platform_name": 1,
+        "dup_platform_id": 1,
+        "dup_movie_title": 1,
+        "dup_movie_id": 1,
+        "dup_fact_id": 2,
+        "orphan_movie_id": 3,
+        "orphan_platform_id": 2,
+        "orphan_theatre_id": 2,
+        "streaming_row_gap": 5,
+        "theatre_row_gap": 2,
+    }
+
+
 def _jobs():
     import inspect
 
