@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.scalars import utc_date
+from cinelake.operators.aggregates import top_per_group
 from cinelake.plans.titles import spelling
 
 OPEN_END = "DATE'9999-12-31'"
@@ -44,7 +45,10 @@ def fact_viewing(ratings: DataFrame, periods: DataFrame) -> DataFrame:
     ``is_current`` marks ratings that the viewer did not replace by a later
     one of any spelling of the title. Null titles match nothing.
     """
-    watched = ratings.select("user_id", "rated_at", "title", "rating").distinct().withColumn("spelling", spelling("title"))
+    # One shuffle and one sort by viewer and spelling serve both to drop copies and to find the last rating.
+    dealt = ratings.select("user_id", "rated_at", "title", "rating").repartition("user_id", spelling("title"))
+    viewing = ["user_id", "spelling", "rated_at", "title", "rating"]
+    watched = top_per_group(dealt.withColumn("spelling", spelling("title")), viewing, [F.col("rated_at")], 1).drop("rank")
     last_rated = F.max(F.when(F.col("rating").isNotNull(), F.col("rated_at"))).over(Window.partitionBy("user_id", "spelling"))
     replaced = F.col("spelling").isNotNull() & (F.col("rated_at") < last_rated)
     rated = watched.withColumn("is_current", F.col("rating").isNotNull() & ~F.coalesce(replaced, F.lit(False)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cinelake.operators.aggregates import best_per_key
@@ -28,7 +28,7 @@ class ExtractOrderError(ValueError):
 
 def snapshots(title_feed: DataFrame) -> DataFrame:
     """One row per key and extract date: the row that arrived last, or of several the largest by attributes."""
-    return best_per_key(title_feed, [*KEY, "extract_date"], ["ingested_at"], ["ingested_at", *ATTRS], largest=True)
+    return best_per_key(title_feed, [*KEY, "extract_date"], [], ["ingested_at", *ATTRS], largest=True)
 
 
 def later_arrivals(offered: DataFrame, known: DataFrame) -> DataFrame:
@@ -39,18 +39,20 @@ def later_arrivals(offered: DataFrame, known: DataFrame) -> DataFrame:
     return new.join(old, same & (rank[0] <= rank[1]), "left_anti")
 
 
-def attrs_differ(a: str, b: str, attrs=ATTRS) -> Column:
-    """True when any attribute differs between two struct columns (null equals null)."""
-    same = reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in attrs])
+def attrs_differ(w: WindowSpec, attrs=ATTRS) -> Column:
+    """True when any attribute differs from the row before in the window (null equals null).
+
+    Attributes are looked up one by one: a struct of them would be a second copy in every row that is shuffled and sorted.
+    """
+    same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in attrs])
     return ~same
 
 
 def _versions(seq: DataFrame, keys=KEY, attrs=ATTRS) -> DataFrame:
     """Versions from a per-key sequence of (extract_date, attributes): open on change."""
     w = Window.partitionBy(*keys).orderBy("extract_date")
-    flagged = seq.withColumn("_cur", F.struct(*attrs)).withColumn("_prev", F.lag("_cur").over(w))
-    opened = flagged.where(F.col("_prev").isNull() | attrs_differ("_cur", "_prev", attrs))
-    return opened.select(
+    flagged = seq.withColumn("_opens", (F.row_number().over(w) == 1) | attrs_differ(w, attrs))
+    return flagged.where("_opens").select(
         *keys,
         *attrs,
         F.col("extract_date").alias("start_date"),
@@ -107,9 +109,9 @@ def change_log(snaps: DataFrame) -> DataFrame:
     one row per extract date.
     """
     w = Window.partitionBy(*KEY).orderBy("extract_date")
-    flagged = snaps.withColumn("_cur", F.struct(*ATTRS)).withColumn("_prev", F.lag("_cur").over(w))
-    is_new = F.col("_prev").isNull()
-    changed = ~is_new & attrs_differ("_cur", "_prev")
+    flagged = snaps.withColumns({"_new": F.row_number().over(w) == 1, "_differs": attrs_differ(w)})
+    is_new = F.col("_new")
+    changed = ~is_new & F.col("_differs")
     per = flagged.groupBy("extract_date").agg(
         F.sum(is_new.cast("long")).alias("new_keys"),
         F.sum(changed.cast("long")).alias("changed_keys"),

@@ -73,3 +73,11 @@ def test_audience_counts_each_platform_fully(case):
         expected[key] = (len(group), sum(r[5] == 1 for r in group), len({r[0] for r in group}), mean and pytest.approx(mean))
     got = {(r[0], r[1]): tuple(r)[2:] for r in audience.mart_platform_audience(fact).collect()}
     assert got == expected
+
+
+def test_viewings_are_dealt_out_once_by_viewer(spark):
+    ratings = spark.createDataFrame([(1, "Ash", 5, dt.datetime(2026, 1, 5))] * 2, "user_id long, title string, rating int, rated_at timestamp")
+    periods = spark.createDataFrame([], "spelling string, periods array<struct<platform: string, start: date, end: date>>")
+    fact = audience.fact_viewing(ratings, periods)
+    assert fact.count() == 1
+    assert fact._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user_id") == 1

@@ -103,3 +103,17 @@ def test_generic_dimension_merge(spark):
         ("a", "x", D1, D2, False), ("a", "y", D2, None, True), ("b", "x", D1, None, True),
         ("c", "x", D1, None, True), ("d", "x", D2, None, True),
     ]
+
+
+def test_a_listing_without_attributes_opens_once(spark):
+    rows = [("f", "a", *[None] * 7, d, dt.datetime(2026, 1, 1)) for d in (D1, D2)]
+    rows.append(("f", "a", "A", *[None] * 6, D3, dt.datetime(2026, 1, 1)))
+    snaps = listings.snapshots(spark.createDataFrame(rows, COLS))
+    hist = listings.history_from_snapshots(snaps)
+    assert sorted((r["title"] or "", r["start_date"], r["end_date"]) for r in hist.collect()) == [("", D1, D3), ("A", D3, None)]
+    assert sorted(map(tuple, listings.change_log(snaps).collect())) == [(D1, 1, 0, 0, 0), (D2, 0, 0, 1, 0), (D3, 0, 1, 0, 0)]
+
+
+def test_history_carries_attributes_once(three_extracts):
+    hist = listings.history_from_snapshots(three_extracts)
+    assert "struct(" not in hist._jdf.queryExecution().optimizedPlan().toString()
